@@ -146,3 +146,8 @@ def table_shape(df: DataFrame, name: str) -> DataFrame:
         F.lit(len(df.columns)).cast("int").alias("columns"),
         (F.col("rows") == 0).alias("is_empty"),
     )
+
+
+def unknown_values(df: DataFrame, column: str, decoded: Column, name: str = "label") -> DataFrame:
+    """Values of ``column`` whose decoding is null, with their row counts (empty = all valid)."""
+    return df.where(decoded.isNull()).groupBy(F.col(column).alias(name)).agg(F.count(F.lit(1)).alias("rows"))

@@ -34,18 +34,25 @@ def value_counts(df: DataFrame, group_cols: Sequence[str], value: Column | str)
 
 
 def unpivot_value_counts(
-    df: DataFrame, columns: Sequence[str], group_cols: Sequence[str] = (), name_col: str = "column_name"
+    df: DataFrame,
+    columns: Sequence[str],
+    group_cols: Sequence[str] = (),
+    name_col: str = "column_name",
+    keep_nulls: bool = False,
 ) -> DataFrame:
     """Value counts of several columns at once: (group..., column_name, _value, _count).
 
     One scan; each row is split into one (column, value) pair per column and combined map-side.
+    With ``keep_nulls`` the nulls of each column are counted too, under a null ``_value``.
     """
     pairs = F.inline(
         F.array(*[F.struct(F.lit(c).alias(name_col), F.col(c).cast("double").alias(VALUE)) for c in columns])
     )
+    long = df.select(*group_cols, pairs)
+    if not keep_nulls:
+        long = long.where(F.col(VALUE).isNotNull())
     return (
-        df.select(*group_cols, pairs)
-        .where(F.col(VALUE).isNotNull())
+        long
         .groupBy(*group_cols, name_col, VALUE)
         .agg(F.count(F.lit(1)).alias(COUNT))
     )

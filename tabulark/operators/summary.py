@@ -19,15 +19,18 @@ def describe(
     group_cols: Sequence[str] = (),
     probs: dict[str, float] | None = None,
     method: str = "linear",
+    count_nulls: bool = False,
 ) -> DataFrame:
     """One row per (group..., column_name): n, mean, std (sample), min, quantiles, max.
 
     Everything is computed from per-column value counts in a single scan: one shuffle of at most
     (groups x columns x distinct values) rows, so a hot group costs no more than a cold one.
+    With ``count_nulls`` a ``nulls`` column is added, read off the same value counts.
     """
     probs = DECILES_AND_QUARTILES if probs is None else probs
     g = [*group_cols, "column_name"]
-    ranked = Q.with_ranks(Q.unpivot_value_counts(df, columns, group_cols), g)
+    counted = Q.unpivot_value_counts(df, columns, group_cols, keep_nulls=count_nulls)
+    ranked = Q.with_ranks(counted.where(F.col(Q.VALUE).isNotNull()), g)
     whole = Window.partitionBy(*g)
     ranked = ranked.withColumn("_mean", F.sum(F.col(Q.COUNT) * F.col(Q.VALUE)).over(whole) / F.col(Q.N))
     q_aggs, q_final = Q.quantile_aggregates(probs, method)
@@ -40,9 +43,15 @@ def describe(
         *q_aggs,
     )
     std = F.when(F.col("n") >= 2, F.sqrt(F.col("_m2") / (F.col("n") - 1)))
+    extra = []
+    if count_nulls:
+        nulls = counted.where(F.col(Q.VALUE).isNull()).select(*g, F.col(Q.COUNT).alias("nulls"))
+        out = out.join(nulls, g, "left")
+        extra = [F.coalesce(F.col("nulls"), F.lit(0)).cast("long").alias("nulls")]
     return out.select(
         *g,
         F.col("n").cast("long").alias("n"),
+        *extra,
         "mean",
         std.alias("std"),
         "min",
