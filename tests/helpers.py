@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -46,7 +47,11 @@ def _norm(v):
         except (ValueError, AttributeError):
             pass
     if isinstance(v, pd.Timestamp):
-        return v.tz_localize(None) if v.tzinfo else v
+        return v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v
+    if isinstance(v, datetime.datetime):
+        return pd.Timestamp(v).tz_convert("UTC").tz_localize(None) if v.tzinfo else pd.Timestamp(v)
+    if isinstance(v, datetime.date):
+        return pd.Timestamp(v)
     if v is pd.NaT:
         return None
     try:
