@@ -19,4 +19,4 @@ def exact_ratio_one_decimal(numerator: Column, denominator: Column, scale: float
     """
     num = numerator.cast("decimal(38,0)") * F.lit(scale).cast("decimal(10,2)")
     ratio = num / denominator.cast("decimal(38,0)")
-    return F.format_string("%.1f", F.round(ratio, 1).cast("decimal(38,1)"))
+    return F.round(ratio, 1).cast("decimal(38,1)").cast("string")

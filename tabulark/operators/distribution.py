@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabulark.functions.randomness import fast_uniform
+from tabulark.functions.randomness import fast_uniform, poisson_draw
 from tabulark.operators import quantiles as Q
 
 BOX_PROBS = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -145,26 +145,6 @@ def kde_curves(df: DataFrame, columns: Sequence[str], points: int = 200, bins: i
     )
 
 
-def _poisson_draw(lam: Column, u1: Column, u2: Column, exact_below: int = 30) -> Column:
-    """One Poisson(lam) draw from two uniforms.
-
-    Below ``exact_below`` the draw is the exact inverse CDF (count of k with CDF(k) < u1, the
-    CDF built term by term); above it, a normal draw with continuity correction (Box-Muller).
-    """
-    kmax = F.ceil(lam + 12 * F.sqrt(lam) + 12).cast("int")
-    init = F.struct(F.exp(-lam).alias("p"), F.exp(-lam).alias("c"), F.when(F.exp(-lam) < u1, 1).otherwise(0).alias("r"))
-
-    def step(acc, j):
-        p = acc["p"] * lam / j
-        cdf = acc["c"] + p
-        return F.struct(p.alias("p"), cdf.alias("c"), (acc["r"] + F.when(cdf < u1, 1).otherwise(0)).alias("r"))
-
-    exact = F.aggregate(F.sequence(F.lit(1), F.greatest(kmax, F.lit(1))), init, step, lambda acc: acc["r"])
-    z = F.sqrt(-2 * F.log(F.greatest(u1, F.lit(1e-300)))) * F.cos(2 * math.pi * u2)
-    approx = F.greatest(F.round(lam + F.sqrt(lam) * z), F.lit(0.0))
-    return F.when(lam < exact_below, exact.cast("double")).otherwise(approx)
-
-
 def bootstrap_mean_ci(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -179,7 +159,8 @@ def bootstrap_mean_ci(
     weights of the c rows sharing one value add up to a single Poisson(c) draw, so each replicate
     needs one draw per (group, value) rather than per row - the work is groups x distinct values
     x replicates, independent of the row count. Draws are seeded hashes of (group, value,
-    replicate), so results do not depend on partitioning.
+    replicate), so results do not depend on partitioning. Poisson draws run vectorised in Arrow
+    batches (exact inverse CDF for small counts, normal approximation for counts of 30 or more).
     """
     g = list(group_cols)
     vc = Q.value_counts(df, g, value)
@@ -190,7 +171,7 @@ def bootstrap_mean_ci(
     key = [F.col(c).cast("string") for c in g] + [F.col(Q.VALUE), F.col("_b")]
     u1 = fast_uniform(F.lit(seed), F.lit(1), *key)
     u2 = fast_uniform(F.lit(seed), F.lit(2), *key)
-    reps = reps.withColumn("_w", _poisson_draw(F.col(Q.COUNT).cast("double"), u1, u2))
+    reps = reps.withColumn("_w", poisson_draw(F.col(Q.COUNT), u1, u2))
     means = (
         reps.groupBy(*g, "_b")
         .agg(F.sum("_w").alias("_sw"), F.sum(F.col("_w") * F.col(Q.VALUE)).alias("_swx"))

@@ -137,6 +137,15 @@ def facet_filter(spark: SparkSession, location: str, selection_id: int | None =
     return apply_selection(df, sel["incomes"], sel["sexes"], sel["races"])
 
 
+FACET_FILTER_SQL = """
+WITH s AS (SELECT * FROM facet_selections ORDER BY selection_id LIMIT 1)
+SELECT c.* FROM census_clean c, s WHERE
+  (s.incomes IS NULL OR len(s.incomes) = 0 OR list_contains(s.incomes, CASE WHEN c.income THEN '<=50K' ELSE '>50K' END)) AND
+  (s.sexes IS NULL OR len(s.sexes) = 0 OR list_contains(s.sexes, c.sex)) AND
+  (s.races IS NULL OR len(s.races) = 0 OR list_contains(s.races, c.race))
+"""
+
+
 def _facet_partials(df: DataFrame, keep: list[str], sums: dict) -> DataFrame:
     return df.groupBy("income_label", "sex", "race", *keep).agg(*[c.alias(k) for k, c in sums.items()])
 

@@ -42,6 +42,13 @@ def null_cells_per_column(spark: SparkSession, location: str) -> DataFrame:
     return QO.null_cells_per_column(tables.census_records(spark, location))
 
 
+_RECORD_COLUMNS = ["record_id", *CENSUS_COLUMNS, "interviewed_at", "received_at", "source_file"]
+NULL_CELLS_PER_COLUMN_SQL = (
+    "SELECT * FROM (" + " UNION ALL ".join(f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_cells FROM census_records" for c in _RECORD_COLUMNS)
+    + " UNION ALL SELECT '*', CAST(" + " + ".join(f"count(*) FILTER (WHERE {c} IS NULL)" for c in _RECORD_COLUMNS) + " AS BIGINT) FROM census_records)"
+)
+
+
 def incomplete_rows(spark: SparkSession, location: str) -> DataFrame:
     """Records with a null in any census column, with the number of null census columns."""
     return QO.incomplete_rows(tables.census_records(spark, location), CENSUS_COLUMNS)
@@ -312,27 +319,28 @@ FROM c
 def approx_distinct_values(spark: SparkSession, location: str, exact_below: int = 2000) -> DataFrame:
     """Distinct non-null values per column of the intake feed: HyperLogLog++, exact when small.
 
-    Pass 1 estimates every column in one aggregate (fixed-size sketches). Columns estimated
-    below ``exact_below`` are then counted exactly from their distinct (column, value) pairs,
-    whose number is bounded by the same threshold.
+    Pass 1 unpivots the rows to (column, value-as-text) and keeps one fixed-size sketch per
+    column (partial sketches are merged across partitions). Columns estimated below
+    ``exact_below`` are then counted exactly from their distinct (column, value) pairs, whose
+    number is bounded by that threshold; the other estimates are kept (1% standard error).
     """
     df = tables.census_records(spark, location)
     cols = df.columns
-    est = df.agg(*[F.approx_count_distinct(F.col(c), 0.01).alias(c) for c in cols]).first()
-    small = [c for c in cols if est[c] < exact_below]
-    large = [(c, est[c]) for c in cols if est[c] >= exact_below]
-    parts = []
-    if small:
-        pairs = F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("v")) for c in small]))
-        exact = df.select(pairs).where(F.col("v").isNotNull()).distinct().groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values"))
-        present = spark.createDataFrame([(c,) for c in small], "column_name string")
-        parts.append(present.join(exact, "column_name", "left").fillna(0, subset=["distinct_values"]))
-    if large:
-        parts.append(spark.createDataFrame(large, "column_name string, distinct_values bigint"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("column_name", F.col("distinct_values").cast("long"))
+    pairs = F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("v")) for c in cols]))
+    long = df.select(pairs)
+    est = long.groupBy("column_name").agg(F.approx_count_distinct("v", 0.01).alias("distinct_values"))
+    small = [r["column_name"] for r in est.where(F.col("distinct_values") < exact_below).select("column_name").collect()]
+    if not small:
+        return est.select("column_name", F.col("distinct_values").cast("long"))
+    exact = (
+        long.where(F.col("column_name").isin(small) & F.col("v").isNotNull())
+        .distinct()
+        .groupBy("column_name")
+        .agg(F.count(F.lit(1)).alias("_exact"))
+    )
+    out = est.join(exact, "column_name", "left")
+    value = F.when(F.col("column_name").isin(small), F.coalesce(F.col("_exact"), F.lit(0))).otherwise(F.col("distinct_values"))
+    return out.select("column_name", value.cast("long").alias("distinct_values"))
 
 
 def approx_kpi_by_country(spark: SparkSession, location: str) -> DataFrame:

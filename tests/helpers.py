@@ -35,7 +35,7 @@ def duck_frame(location: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
     if isinstance(v, float):
         if math.isnan(v):
@@ -70,7 +70,15 @@ def rows_of(frame: pd.DataFrame, columns: list[str]) -> list[tuple]:
 
 
 def _sort_key(row):
-    return tuple((v is None, round(v, 6) if isinstance(v, float) else (str(v) if v is not None else "")) for v in row)
+    key = []
+    for v in row:
+        if v is None:
+            key.append((2, 0.0, ""))
+        elif isinstance(v, (int, float)) and not isinstance(v, bool):
+            key.append((0, round(float(v), 6), ""))
+        else:
+            key.append((1, 0.0, str(v)))
+    return tuple(key)
 
 
 def _close(a, b, rel=1e-6, abs_tol=1e-6) -> bool:

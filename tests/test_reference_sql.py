@@ -26,7 +26,7 @@ def _pairs():
     return found
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", _pairs())
 def test_job_matches_reference_sql(spark, data_root, scale, job, sql):
     location = os.path.join(data_root, scale)
