@@ -167,7 +167,10 @@ def bootstrap_mean_ci(
     exact = vc.groupBy(*g).agg(
         F.sum(Q.COUNT).alias("rows"), (F.sum(F.col(Q.COUNT) * F.col(Q.VALUE)) / F.sum(Q.COUNT)).alias("mean")
     )
-    reps = vc.select("*", F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("_b"))
+    # The replicate rows number groups x distinct values x B, whatever the row count, so an
+    # explicit round-robin over the cores is cheap at any scale and keeps the draws parallel.
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    reps = vc.select("*", F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("_b")).repartition(cores)
     key = [F.col(c).cast("string") for c in g] + [F.col(Q.VALUE), F.col("_b")]
     u1 = fast_uniform(F.lit(seed), F.lit(1), *key)
     u2 = fast_uniform(F.lit(seed), F.lit(2), *key)

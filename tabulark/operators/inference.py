@@ -19,25 +19,29 @@ from tabulark.functions.stats import (
 def corr_pairs(df: DataFrame, columns: Sequence[str], group_cols: Sequence[str] = (), upper_only: bool = True) -> DataFrame:
     """Pearson r for every pair of columns: (group..., col_a, col_b, r).
 
-    All pairs come from one aggregate over the rows (one scan, partial aggregation per
-    partition). ``upper_only`` keeps pairs with col_a before col_b in list order; otherwise all
-    ordered pairs including the diagonal are returned, with r(a, b) = r(b, a).
+    Each row is unpivoted into one (pair, x, y) entry per column pair and aggregated per pair,
+    so every pair costs three small aggregates, combined map-side. ``upper_only`` keeps pairs with
+    col_a before col_b in list order; otherwise all ordered pairs including the diagonal are
+    returned, with r(a, b) = r(b, a) and a diagonal of 1 (null for a constant column).
     """
     cols = list(columns)
-    upper = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1 :]]
-    aggs = [pearson(F.col(a).cast("double"), F.col(b).cast("double")).alias(f"r{i}") for i, (a, b) in enumerate(upper)]
-    # A column's self-correlation is 1 unless it is constant (or empty), when it is null.
-    aggs += [F.when(F.var_pop(F.col(c).cast("double")) > 0, F.lit(1.0)).alias(f"d{j}") for j, c in enumerate(cols)]
-    wide = df.groupBy(*group_cols).agg(*aggs)
-    entries = []
-    for i, (a, b) in enumerate(upper):
-        entries.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(f"r{i}").alias("r")))
-        if not upper_only:
-            entries.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"), F.col(f"r{i}").alias("r")))
-    if not upper_only:
-        for j, c in enumerate(cols):
-            entries.append(F.struct(F.lit(c).alias("col_a"), F.lit(c).alias("col_b"), F.col(f"d{j}").alias("r")))
-    return wide.select(*group_cols, F.inline(F.array(*entries)))
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
+    entries = [
+        F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(a).cast("double").alias("_x"), F.col(b).cast("double").alias("_y"))
+        for a, b in pairs
+    ]
+    long = df.select(*group_cols, F.inline(F.array(*entries)))
+    r = pearson(F.col("_x"), F.col("_y"))
+    diagonal = F.when(F.var_pop("_x") > 0, F.lit(1.0))
+    out = long.groupBy(*group_cols, "col_a", "col_b").agg(
+        F.when(F.first(F.col("col_a") == F.col("col_b")), diagonal).otherwise(r).alias("r")
+    )
+    if upper_only:
+        return out.where(F.col("col_a") != F.col("col_b"))
+    mirrored = out.where(F.col("col_a") != F.col("col_b")).select(
+        *group_cols, F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "r"
+    )
+    return out.unionByName(mirrored)
 
 
 def cohort_moments(df: DataFrame, measure: Column, in_cohort1: Column, group_cols: Sequence[str] = ()) -> DataFrame:

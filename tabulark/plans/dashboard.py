@@ -247,8 +247,22 @@ FROM census_clean GROUP BY native_country
 def kpi_by_facet_combination(spark: SparkSession, location: str) -> DataFrame:
     """KPIs for every grouping set over (income_label, sex, race); a null facet means any value."""
     df = clean_labelled(spark, location)
-    return df.cube("income_label", "sex", "race").agg(
-        *summary.kpi_aggregates(F.col("age"), F.col("hours_per_week"), ~F.col("income"))
+    facets = ["income_label", "sex", "race"]
+    # Records are reduced to additive totals per facet combination first; the cube then works on
+    # that small table, instead of expanding every record into eight grouping-set copies.
+    partial = df.groupBy(*facets).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("age").alias("_age"),
+        F.sum("hours_per_week").alias("_hours"),
+        F.count_if(~F.col("income")).alias("_high"),
+    )
+    cube = partial.cube(*facets).agg(*[F.sum(c).alias(c) for c in ["_n", "_age", "_hours", "_high"]])
+    return cube.select(
+        *facets,
+        F.col("_n").cast("long").alias("rows"),
+        (F.col("_age") / F.col("_n")).alias("mean_age"),
+        (F.col("_hours") / F.col("_n")).alias("mean_hours"),
+        (100.0 * F.col("_high") / F.col("_n")).alias("high_income_pct"),
     )
 
 
