@@ -40,7 +40,7 @@ def kpi_report_lines(df: DataFrame) -> DataFrame:
 
 
 def write_kpi_report(df: DataFrame, path: str) -> DataFrame:
-    """Write the report as one UTF-8 Markdown file in folder ``path``; return its lines."""
+    """Write the report as one UTF-8 Markdown file at ``path``; return its lines."""
     lines = kpi_report_lines(df)
     sinks.write_text_lines(lines, path)
     return lines
@@ -48,7 +48,7 @@ def write_kpi_report(df: DataFrame, path: str) -> DataFrame:
 
 def kpi_markdown_report(spark: SparkSession, location: str) -> DataFrame:
     """The KPI report lines of the processed table; the report file is written as well."""
-    path = work_dir(spark, "reports", table_tag(location), "kpi_report")
+    path = work_dir(spark, "reports", table_tag(location), "kpi_report.md")
     return write_kpi_report(tables.census_clean(spark, location), path)
 
 

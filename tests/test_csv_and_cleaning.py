@@ -168,3 +168,17 @@ def test_cleaning_is_idempotent_and_dedup_keeps_first(spark):
     twice = QO.clean_distinct(once, cols).withColumnRenamed("first_record_id", "record_id")
     assert sorted(once.collect()) == sorted(twice.collect())
     assert {r["record_id"] for r in once.collect()} == {2, 4}
+
+
+def test_report_is_written_as_one_markdown_file(spark):
+    from tabulark.plans.report import write_kpi_report
+
+    df = spark.createDataFrame([(30, 40, False), (50, 45, True)], "age long, hours_per_week long, income boolean")
+    with tempfile.TemporaryDirectory() as d:
+        path = os.path.join(d, "kpi.md")
+        write_kpi_report(df, path)
+        with open(path, encoding="utf-8") as fh:
+            text = fh.read()
+    assert text.splitlines() == [
+        "# KPI report", "- Records: 2", "- Mean age: 40.0 years", "- Mean weekly hours: 42.5 hours", "- High income (>50K) share: 50.0 %",
+    ]

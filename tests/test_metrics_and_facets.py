@@ -102,3 +102,27 @@ def test_one_hot_unseen_value_is_all_zeros(spark):
     cats = FE.category_table(train, ["t"])
     rows = FE.one_hot_rows(test.withColumn("record_id", F.monotonically_increasing_id()), cats, ["t"]).collect()
     assert sorted(r["category"] for r in rows) == ["a", "b"]
+
+
+def test_exact_fraction_split_takes_smallest_uniforms(spark):
+    from tabulark.functions.randomness import seeded_uniform
+
+    df = spark.range(1, 1001).withColumnRenamed("id", "record_id")
+    flagged = sampling.exact_fraction_flag(df, 0.2, 42, buckets=16)
+    test_ids = sorted(r[0] for r in flagged.where("is_test").select("record_id").collect())
+    assert len(test_ids) == 200 and flagged.count() == 1000
+    brute = [r[0] for r in df.withColumn("u", seeded_uniform(42, F.col("record_id"))).orderBy("u", "record_id").limit(200).collect()]
+    assert test_ids == sorted(brute)
+    again = sorted(r[0] for r in sampling.exact_fraction_flag(df.repartition(5), 0.2, 42, buckets=64).where("is_test").collect())
+    assert again == test_ids
+
+
+def test_projection_helpers(spark):
+    from tabulark.operators import projection
+
+    df = spark.createDataFrame([(1, 0.125, "a", True)], "`age-x` long, r double, t string, b boolean")
+    assert projection.select_available(df, ["t", "missing", "age-x"]).columns == ["t", "age-x"]
+    assert projection.columns_by_type(df) == (["age-x", "r"], ["t", "b"])
+    assert projection.round_numeric(df, 2).first()["r"] == 0.12
+    parity = projection.shape_parity(df, df.union(df)).first()
+    assert (parity["rows_a"], parity["rows_b"], parity["matches"]) == (1, 2, False)
