@@ -119,6 +119,15 @@ def corr_pairs_ranked(spark: SparkSession, location: str) -> DataFrame:
     return summary.rank_rows(pairs, [F.col("abs_r").desc_nulls_last(), idx_a, idx_b]).select("col_a", "col_b", "r", "abs_r", "position")
 
 
+CORR_PAIRS_RANKED_SQL = (
+    "WITH p AS (" + _corr_sql("census_clean") + "), o AS (SELECT * FROM (VALUES "
+    + ", ".join(f"('{c}', {i})" for i, c in enumerate(NUMERIC_MEASURES))
+    + ") t(name, idx)) SELECT p.col_a, p.col_b, p.r, abs(p.r) AS abs_r, "
+    + "CAST(row_number() OVER (ORDER BY abs(p.r) DESC NULLS LAST, oa.idx, ob.idx) AS INTEGER) AS position "
+    + "FROM p JOIN o oa ON oa.name = p.col_a JOIN o ob ON ob.name = p.col_b"
+)
+
+
 def corr_by_income(spark: SparkSession, location: str) -> DataFrame:
     """Pearson r of the 15 column pairs within each income class."""
     df = clean_labelled(spark, location)
