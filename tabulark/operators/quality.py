@@ -9,8 +9,6 @@ the map tasks before it reaches the shuffle.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -86,18 +84,6 @@ def clean_distinct(df: DataFrame, columns: Sequence[str], id_col: str = "record_
     return drop_incomplete(df, columns).groupBy(*columns).agg(F.min(id_col).alias(first_id))
 
 
-@dataclass
-class CleaningAudit:
-    """Counts of a cleaning run: null rows go first, then surplus copies of complete rows."""
-
-    source_rows: int
-    null_rows_removed: int
-    duplicates_removed: int
-    rows_kept: int
-    nulls_left: int
-    duplicates_left: int
-
-
 def cleaning_audit(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row: source_rows, null_rows_removed, duplicates_removed, rows_kept, nulls_left, duplicates_left.
 

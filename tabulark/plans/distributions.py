@@ -16,7 +16,7 @@ _LABELLED = "(SELECT *, CASE WHEN income THEN '<=50K' ELSE '>50K' END AS income_
 
 
 def _box_sql(keys: str, x: str, q: str) -> str:
-    """Reference box statistics; ``q`` is a quantile template over column ``x``."""
+    """Box statistics in DuckDB SQL; ``q`` is a quantile template over column ``x``."""
     return f"""
 WITH base AS (SELECT {keys}, CAST({x} AS DOUBLE) AS x FROM {_LABELLED}),
 qs AS (SELECT {keys}, count(*) AS rows, {q.format(p=0.25)} AS q1, {q.format(p=0.5)} AS median, {q.format(p=0.75)} AS q3

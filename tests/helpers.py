@@ -1,4 +1,4 @@
-"""Comparison helpers: DuckDB reference results, frame equality with float tolerance."""
+"""Comparison helpers: DuckDB results over the same tables, frame equality with float tolerance."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every job that has a reference SQL statement matches DuckDB's answer on the same tables."""
+"""Every job with a SQL statement of its result (a `<JOB>_SQL` constant) matches DuckDB on the same tables."""
 
 from __future__ import annotations
 
@@ -28,7 +28,7 @@ def _pairs():
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", _pairs())
-def test_job_matches_reference_sql(spark, data_root, scale, job, sql):
+def test_job_matches_duckdb_sql(spark, data_root, scale, job, sql):
     location = os.path.join(data_root, scale)
     actual = job(spark, location).toPandas()
     expected = duck_frame(location, sql)
