@@ -29,7 +29,13 @@ def box_stats(df: DataFrame, group_cols: Sequence[str], value: Column | str, met
     same partitioning, so there is a single shuffle of (group, value, count) rows.
     """
     g = list(group_cols)
-    ranked = Q.with_ranks(Q.value_counts(df, g, value), g)
+    return box_stats_from_counts(Q.value_counts(df, g, value), g, method)
+
+
+def box_stats_from_counts(vc: DataFrame, group_cols: Sequence[str], method: str = "linear") -> DataFrame:
+    """Box statistics from value counts (group..., _value, _count), e.g. counts already summed per saved view."""
+    g = list(group_cols)
+    ranked = Q.with_ranks(vc, g)
     qcols = Q.quantile_window_columns(BOX_PROBS, g, method)
     ranked = ranked.select("*", *[c.alias(k) for k, c in qcols.items()])
     iqr = F.col("q3") - F.col("q1")

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabulark.operators.quantiles import as_measure
 from tabulark.functions.stats import (
     pearson,
     sample_variance_from_sums,
@@ -27,7 +28,7 @@ def corr_pairs(df: DataFrame, columns: Sequence[str], group_cols: Sequence[str]
     cols = list(columns)
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
     entries = [
-        F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(a).cast("double").alias("_x"), F.col(b).cast("double").alias("_y"))
+        F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), as_measure(F.col(a)).alias("_x"), as_measure(F.col(b)).alias("_y"))
         for a, b in pairs
     ]
     long = df.select(*group_cols, F.inline(F.array(*entries)))
@@ -46,7 +47,7 @@ def corr_pairs(df: DataFrame, columns: Sequence[str], group_cols: Sequence[str]
 
 def cohort_moments(df: DataFrame, measure: Column, in_cohort1: Column, group_cols: Sequence[str] = ()) -> DataFrame:
     """Per group: count, mean and sample variance of the measure in each cohort (nulls skipped)."""
-    x = measure.cast("double")
+    x = as_measure(measure)
     c1 = F.when(in_cohort1, x)
     c2 = F.when(~in_cohort1, x)
     return df.groupBy(*group_cols).agg(
@@ -75,7 +76,7 @@ def welch_ttest(df: DataFrame, measure: Column, in_cohort1: Column, group_cols:
 
 def welch_ttest_columns(df: DataFrame, columns: Sequence[str], in_cohort1: Column, name_col: str = "variable") -> DataFrame:
     """Welch's t-test for several measures in one scan: rows unpivoted to (variable, value)."""
-    pairs = F.inline(F.array(*[F.struct(F.lit(c).alias(name_col), F.col(c).cast("double").alias("_x")) for c in columns]))
+    pairs = F.inline(F.array(*[F.struct(F.lit(c).alias(name_col), as_measure(F.col(c)).alias("_x")) for c in columns]))
     long = df.select(in_cohort1.alias("_c1"), pairs)
     return welch_ttest(long, F.col("_x"), F.col("_c1"), [name_col])
 

@@ -22,11 +22,17 @@ CUM = "_cum"
 N = "_n"
 
 
+def as_measure(value: Column) -> Column:
+    """The value as a double, with NaN read as missing (NaN would otherwise count as a value)."""
+    x = value.cast("double")
+    return F.when(~F.isnan(x), x)
+
+
 def value_counts(df: DataFrame, group_cols: Sequence[str], value: Column | str) -> DataFrame:
     """(group..., _value, _count) over non-null values."""
     v = F.col(value) if isinstance(value, str) else value
     return (
-        df.select(*group_cols, v.cast("double").alias(VALUE))
+        df.select(*group_cols, as_measure(v).alias(VALUE))
         .where(F.col(VALUE).isNotNull())
         .groupBy(*group_cols, VALUE)
         .agg(F.count(F.lit(1)).alias(COUNT))
@@ -46,7 +52,7 @@ def unpivot_value_counts(
     With ``keep_nulls`` the nulls of each column are counted too, under a null ``_value``.
     """
     pairs = F.inline(
-        F.array(*[F.struct(F.lit(c).alias(name_col), F.col(c).cast("double").alias(VALUE)) for c in columns])
+        F.array(*[F.struct(F.lit(c).alias(name_col), as_measure(F.col(c)).alias(VALUE)) for c in columns])
     )
     long = df.select(*group_cols, pairs)
     if not keep_nulls:

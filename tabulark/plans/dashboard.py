@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tabulark.functions.labels import decode_label
 from tabulark.operators import facets as FC
 from tabulark.operators import sampling, summary
-from tabulark.operators.distribution import box_stats, histogram
+from tabulark.operators import quantiles as Q
+from tabulark.operators.distribution import box_stats, box_stats_from_counts, histogram
 from tabulark.plans.common import clean_labelled, default_selection_id
 from tabulark.schema import HIGH_INCOME, LOW_INCOME
 from tabulark.sources import tables
@@ -348,3 +349,39 @@ def dashboard_refresh(spark: SparkSession, location: str, selection_id: int | No
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def box_stats_hours_by_income_by_selection(spark: SparkSession, location: str) -> DataFrame:
+    """Box statistics of weekly hours per income class within every saved selection.
+
+    Records are reduced to counts per (facet combination, hours value); each selection sums the
+    counts of the combinations it passes, giving per-selection value counts from which exact
+    quartiles, whiskers and outliers follow. One scan serves all selections, and the work after
+    it is bounded by selections x classes x distinct hours.
+    """
+    df = clean_labelled(spark, location).withColumn("_income_label", F.col("income_label"))
+    partials = df.groupBy("income_label", "sex", "race", "_income_label", F.col("hours_per_week").cast("double").alias(Q.VALUE)).agg(
+        F.count(F.lit(1)).alias(Q.COUNT)
+    )
+    sels = tables.facet_selections(spark, location)
+    matched = FC.match_selections(sels, partials, FACET_LISTS, ["_income_label", Q.VALUE], [Q.COUNT])
+    boxes = box_stats_from_counts(matched, ["selection_id", "_income_label"], method="linear")
+    return boxes.withColumnRenamed("_income_label", "income_label").withColumn("rows", F.col("rows").cast("long"))
+
+
+BOX_STATS_HOURS_BY_INCOME_BY_SELECTION_SQL = (
+    "WITH "
+    + _SELECTION_PASS_SQL
+    + """,
+qs AS (SELECT selection_id, income_label, count(*) AS rows, quantile_cont(hours_per_week, 0.25) AS q1,
+              quantile_cont(hours_per_week, 0.5) AS median, quantile_cont(hours_per_week, 0.75) AS q3
+       FROM passing GROUP BY ALL),
+f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM qs)
+SELECT f.selection_id, f.income_label, f.rows, f.q1, f.median, f.q3,
+       min(p.hours_per_week) FILTER (WHERE p.hours_per_week >= f.lo) * 1.0 AS whisker_low,
+       max(p.hours_per_week) FILTER (WHERE p.hours_per_week <= f.hi) * 1.0 AS whisker_high,
+       count(*) FILTER (WHERE p.hours_per_week < f.lo OR p.hours_per_week > f.hi) AS outliers
+FROM f JOIN passing p USING (selection_id, income_label)
+GROUP BY ALL
+"""
+)

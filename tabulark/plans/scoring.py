@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabulark.functions.timefns import utc_month
 from tabulark.operators import metrics
 from tabulark.sources import tables
 
@@ -58,7 +59,7 @@ FROM model_scores GROUP BY model_name
 
 def metrics_by_month(spark: SparkSession, location: str) -> DataFrame:
     """Per model and calendar month of scoring (UTC): n, accuracy and exact ROC-AUC."""
-    df = tables.model_scores(spark, location).withColumn("month", F.trunc(F.to_date("scored_at"), "month"))
+    df = tables.model_scores(spark, location).withColumn("month", utc_month("scored_at"))
     out = metrics.classification_metrics(df, ["model_name", "month"])
     return out.select("model_name", "month", "n", "accuracy", "roc_auc")
 

@@ -172,6 +172,13 @@ def welch_ttest_by_group(spark: SparkSession, location: str) -> DataFrame:
     return res.select("occupation", "n1", "n2", "t", "df", "p", "significant")
 
 
+def welch_ttest_hours_by_education(spark: SparkSession, location: str) -> DataFrame:
+    """Welch's t-test of weekly hours between income classes within each education level."""
+    df = tables.census_clean(spark, location)
+    res = inference.welch_ttest(df, F.col("hours_per_week"), ~F.col("income"), group_cols=["education"])
+    return res.select("education", "n1", "n2", "mean1", "mean2", "t", "df", "p", "significant")
+
+
 def welch_ttest_by_selection(spark: SparkSession, location: str) -> DataFrame:
     """Welch's t-test of age between income classes within each saved selection.
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulark.functions.labels import is_known_label
+from tabulark.functions.timefns import utc_date, utc_hour, utc_week_monday
 from tabulark.operators import quality as QO
 from tabulark.schema import CENSUS_COLUMNS, HIGH_INCOME
 from tabulark.streaming import common
@@ -110,7 +111,7 @@ def kpi_by_day(spark: SparkSession, stream: DataFrame, checkpoint: str, output:
     """Daily KPIs by interview day, updated as records arrive; late records update old days."""
     recs = without_redeliveries(stream)
     labelled = is_known_label(F.col("income"))
-    agg = recs.groupBy(F.to_date("interviewed_at").alias("day")).agg(
+    agg = recs.groupBy(utc_date("interviewed_at").alias("day")).agg(
         F.count(F.lit(1)).alias("records"),
         F.avg("age").alias("mean_age"),
         F.avg("hours_per_week").alias("mean_hours"),
@@ -129,7 +130,7 @@ def kpi_by_day_result(spark: SparkSession, output: str) -> DataFrame:
 def quality_by_hour(spark: SparkSession, stream: DataFrame, checkpoint: str, output: str) -> None:
     """Quality counts per arrival hour: records, incomplete, unknown labels, null cells."""
     recs = without_redeliveries(stream)
-    agg = recs.groupBy(F.date_trunc("hour", "received_at").alias("hour")).agg(
+    agg = recs.groupBy(utc_hour("received_at").alias("hour")).agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(QO.any_null(CENSUS_COLUMNS)).alias("incomplete"),
         F.count_if(F.col("income").isNotNull() & ~is_known_label(F.col("income"))).alias("unknown_labels"),
@@ -146,7 +147,7 @@ def late_counts(spark: SparkSession, stream: DataFrame, checkpoint: str, output:
     """Per interview week (Monday, UTC): records, on time (lag <= 7 days), late, and the largest lag."""
     recs = without_redeliveries(stream)
     limit = F.lit(on_time_days * 86_400_000_000)
-    agg = recs.groupBy(F.to_date(F.date_trunc("week", "interviewed_at")).alias("week")).agg(
+    agg = recs.groupBy(utc_week_monday("interviewed_at").alias("week")).agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(_lag_micros() <= limit).alias("on_time"),
         F.count_if(_lag_micros() > limit).alias("late"),

@@ -126,3 +126,24 @@ def test_projection_helpers(spark):
     assert projection.round_numeric(df, 2).first()["r"] == 0.12
     parity = projection.shape_parity(df, df.union(df)).first()
     assert (parity["rows_a"], parity["rows_b"], parity["matches"]) == (1, 2, False)
+
+
+def test_utc_buckets_ignore_session_time_zone(spark):
+    import datetime
+
+    from tabulark.functions import timefns
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        df = spark.sql("SELECT TIMESTAMP'2025-03-02 23:59:59.999999 UTC' AS ts")
+        row = df.select(
+            timefns.utc_date("ts").alias("d"), timefns.utc_week_monday("ts").alias("w"),
+            timefns.utc_month("ts").alias("m"), F.unix_micros(timefns.utc_hour("ts")).alias("h"),
+        ).first()
+        assert row["d"] == datetime.date(2025, 3, 2)
+        assert row["w"] == datetime.date(2025, 2, 24)
+        assert row["m"] == datetime.date(2025, 3, 1)
+        assert row["h"] == int(datetime.datetime(2025, 3, 2, 23, tzinfo=datetime.timezone.utc).timestamp()) * 1_000_000
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)

@@ -215,3 +215,30 @@ def test_census_statistics_sections(spark, sf001):
 
 def test_scale_folder_exists(data_root):
     assert os.path.isdir(os.path.join(data_root, "sf0.001"))
+
+
+def test_nan_is_missing_and_hyphenated_names_work(spark):
+    from tabulark.operators import quality as QO
+
+    rows = [(1.0, 2.0, "a"), (2.0, 5.0, "b"), (3.0, 4.0, "a"), (float("nan"), 7.0, "b"), (9.0, None, None)]
+    df = spark.createDataFrame(rows, "`capital-gain` double, `hours-per-week` double, `native-country` string")
+    d = {r["column_name"]: r for r in summary.describe(df, ["capital-gain", "hours-per-week"]).collect()}
+    assert d["capital-gain"]["n"] == 4 and d["capital-gain"]["mean"] == pytest.approx(15 / 4)
+    r = {(x["col_a"], x["col_b"]): x["r"] for x in inference.corr_pairs(df, ["capital-gain", "hours-per-week"]).collect()}
+    assert r[("capital-gain", "hours-per-week")] == pytest.approx(0.654654, abs=1e-6)
+    audit = QO.cleaning_audit(df, df.columns).first()
+    assert (audit["source_rows"], audit["null_rows_removed"], audit["rows_kept"]) == (5, 1, 4)
+    assert QO.null_cells_per_column(df).where("column_name = '*'").first()["null_cells"] == 2
+
+
+def test_label_normalisation_spellings(spark):
+    from tabulark.functions.labels import decode_label, encode_label, normalize_label
+
+    df = spark.createDataFrame([("True",), ("true",), ("1",), ("1.0",), (" False ",), ("0",), ("other",), (None,)], "v string")
+    got = [r[0] for r in df.select(normalize_label(F.col("v"))).collect()]
+    assert got == ["<=50K", "<=50K", "<=50K", "<=50K", ">50K", ">50K", "other", None]
+    labels = spark.createDataFrame([("<=50K",), (">50K",)], "t string")
+    back = labels.select(decode_label(encode_label(F.col("t"))).alias("t"))
+    assert sorted(r[0] for r in back.collect()) == ["<=50K", ">50K"]
+    flags = spark.createDataFrame([(True,), (False,)], "b boolean")
+    assert [r[0] for r in flags.select(normalize_label(F.col("b"))).collect()] == ["<=50K", ">50K"]
