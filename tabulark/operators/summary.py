@@ -108,3 +108,25 @@ def group_mean(df: DataFrame, keys: Sequence[str], measure: str, out_name: str)
 def rank_rows(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """Attach a 1-based position by the given order over an aggregated (small) result."""
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def kpis(df: DataFrame, age: str = "age", hours: str = "hours_per_week", income: str = "income") -> DataFrame:
+    """The four headline KPIs of any frame of census records; an absent column's KPI is 0.
+
+    ``income`` is the boolean label (true = low income). With no rows: count 0, null means and
+    a high-income share of 0.0.
+    """
+    cols = set(df.columns)
+    age_c = F.col(age) if age in cols else None
+    hours_c = F.col(hours) if hours in cols else None
+    aggs = kpi_aggregates(
+        age_c if age_c is not None else F.lit(0.0),
+        hours_c if hours_c is not None else F.lit(0.0),
+        ~F.col(income) if income in cols else F.lit(False),
+    )
+    out = df.agg(*aggs)
+    if age_c is None:
+        out = out.withColumn("mean_age", F.lit(0.0))
+    if hours_c is None:
+        out = out.withColumn("mean_hours", F.lit(0.0))
+    return out

@@ -242,3 +242,11 @@ def test_label_normalisation_spellings(spark):
     assert sorted(r[0] for r in back.collect()) == ["<=50K", ">50K"]
     flags = spark.createDataFrame([(True,), (False,)], "b boolean")
     assert [r[0] for r in flags.select(normalize_label(F.col("b"))).collect()] == ["<=50K", ">50K"]
+
+
+def test_kpis_with_absent_columns(spark):
+    df = spark.createDataFrame([(40, True), (50, False)], "hours_per_week long, income boolean")
+    k = summary.kpis(df).first()
+    assert (k["rows"], k["mean_age"], k["mean_hours"], k["high_income_pct"]) == (2, 0.0, 45.0, 50.0)
+    empty = summary.kpis(df.where("false")).first()
+    assert (empty["rows"], empty["mean_hours"], empty["high_income_pct"]) == (0, None, 0.0)
