@@ -56,7 +56,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(master=None if args.master == "cluster" else args.master, shuffle_partitions=args.partitions)
     result = registry[args.job](spark, args.location)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.parquet(args.output)
     else:
         result.show(args.show, truncate=False)
 

@@ -13,7 +13,7 @@ from tabulark.functions.labels import encode_label, is_known_label
 from tabulark.functions.text import strip_unicode_space
 from tabulark.operators import quality as QO
 from tabulark.schema import CENSUS_COLUMNS, HIGH_INCOME, TEXT_COLUMNS
-from tabulark.session import table_tag, work_dir
+from tabulark.session import run_dir, table_tag
 from tabulark.sources import sinks, tables
 
 _C15 = ", ".join(CENSUS_COLUMNS)
@@ -159,7 +159,7 @@ def clean_census_records_job(spark: SparkSession, location: str, output: str) ->
 
 def clean_census_records(spark: SparkSession, location: str) -> DataFrame:
     """Cleaned census combinations (no nulls, one row each) with first_record_id; written as a table."""
-    output = work_dir(spark, "tables", table_tag(location), "census_cleaned")
+    output = run_dir(spark, "tables", table_tag(location), "census_cleaned")
     rows, _ = clean_census_records_job(spark, location, output)
     return rows
 
@@ -269,16 +269,27 @@ WHERE income NOT IN ('<=50K', '>50K') GROUP BY income
 
 
 def write_processed_census_job(spark: SparkSession, location: str, output: str) -> sinks.WriteReport:
-    """Encode, validate and write the processed table; nothing is written if a label is unknown."""
-    cleaned = cleaned_records(spark, location)
+    """Encode, validate and write ``output``/processed; nothing is written there if a label is unknown.
+
+    A refused run keeps its rows under ``output``/refused and the unknown labels with their
+    counts under ``output``/unknown_labels.
+    """
+    cleaned = cleaned_records(spark, location).persist()
     encoded = cleaned.select(*CENSUS_COLUMNS[:-1], encode_label(F.col("income")).alias("income"))
     unknown = QO.unknown_values(cleaned, "income", encode_label(F.col("income")))
-    return sinks.write_validated(encoded, unknown, output)
+    report = sinks.write_validated(encoded, unknown, f"{output}/processed")
+    if not report.written:
+        sinks.write_parquet(encoded, f"{output}/refused")
+        sinks.write_parquet(unknown, f"{output}/unknown_labels")
+        report.rows = spark.read.parquet(f"{output}/refused")
+        report.problems = spark.read.parquet(f"{output}/unknown_labels")
+    cleaned.unpersist()
+    return report
 
 
 def write_processed_census(spark: SparkSession, location: str) -> DataFrame:
     """Cleaned combinations with the boolean income; the table is written only when every label is known."""
-    output = work_dir(spark, "tables", table_tag(location), "census_processed")
+    output = run_dir(spark, "tables", table_tag(location), "census_processed")
     report = write_processed_census_job(spark, location, output)
     return report.rows
 

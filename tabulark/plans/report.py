@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulark.functions.formatting import exact_ratio_one_decimal, thousands
-from tabulark.session import table_tag, work_dir
+from tabulark.session import run_dir, table_tag
 from tabulark.sources import sinks, tables
 
 
@@ -48,7 +48,7 @@ def write_kpi_report(df: DataFrame, path: str) -> DataFrame:
 
 def kpi_markdown_report(spark: SparkSession, location: str) -> DataFrame:
     """The KPI report lines of the processed table; the report file is written as well."""
-    path = work_dir(spark, "reports", table_tag(location), "kpi_report.md")
+    path = run_dir(spark, "reports", table_tag(location)) + "/kpi_report.md"
     return write_kpi_report(tables.census_clean(spark, location), path)
 
 

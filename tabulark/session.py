@@ -62,6 +62,19 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     return os.path.join(base, *parts) if parts else base
 
 
+def run_dir(spark: SparkSession, *parts: str) -> str:
+    """A new folder for one run's outputs under :func:`work_dir`: ``<parts>/<time>-<random>``.
+
+    Names sort by creation time, so the newest run is the largest name; nothing from earlier
+    runs is overwritten or removed.
+    """
+    import time
+    import uuid
+
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
+    return work_dir(spark, *parts, stamp)
+
+
 def table_tag(location: str) -> str:
     """Short stable name for a table folder, used to keep per-dataset outputs apart."""
     import hashlib
