@@ -70,12 +70,14 @@ def duplicate_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def first_occurrences(df: DataFrame, columns: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per distinct combination of ``columns``, the whole row that is first by ``order``.
 
-    ``min_by`` over a struct of the remaining columns is a plain aggregate with partial
-    aggregation: no window sorts a hot group in one task.
+    The remaining columns are packed into a struct led by the ``order`` columns, and the
+    struct's minimum is taken: a plain aggregate with partial aggregation, so no window sorts a
+    hot group in one task. Rows tied on ``order`` are settled by the remaining values.
     """
     rest = [c for c in df.columns if c not in columns]
-    picked = F.min_by(F.struct(*[F.col(c) for c in rest]), F.struct(*[F.col(c) for c in order])).alias("_first")
-    out = df.groupBy(*columns).agg(picked)
+    packed = [*order, *[c for c in rest if c not in order]]
+    first = F.min(F.struct(*[F.col(c) for c in packed])).alias("_first")
+    out = df.groupBy(*columns).agg(first)
     return out.select(*columns, *[F.col(f"_first.{c}").alias(c) for c in rest]).select(*df.columns)
 
 

@@ -13,12 +13,15 @@ def build_session(
     shuffle_partitions: int = 8,
     app_name: str = "tabulark",
     extra_conf: dict[str, str] | None = None,
+    local_memory: str = "16g",
 ) -> SparkSession:
     """Create (or reuse) a session with adaptive execution, UTC time and no web UI.
 
     On a cluster, pass ``master=None`` and size ``shuffle_partitions`` to the data: about
     128-256 MB of shuffle data per partition. Adaptive execution coalesces small partitions,
     splits skewed join partitions and turns joins into broadcasts only after measuring a side.
+    In local mode every task runs inside the driver process, so its heap is ``local_memory``
+    (it only takes effect when this call starts the JVM).
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -34,6 +37,8 @@ def build_session(
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
+    if master and master.startswith("local"):
+        conf["spark.driver.memory"] = local_memory
     conf.update(extra_conf or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
