@@ -41,16 +41,17 @@ def without_redeliveries(stream: DataFrame, delay: str = REDELIVERY_DELAY) -> Da
 def incremental_clean(spark: SparkSession, stream: DataFrame, checkpoint: str, output: str) -> None:
     """Keep each distinct complete census combination once across batches and restarts.
 
-    State per combination holds its smallest record_id and the timestamp of the batch that first
-    saw it. Each batch emits only the combinations first seen in it (first_seen equals the batch
-    timestamp, which Spark replays unchanged after a restart), appended under ``output``/rows.
-    Running audit counts go to ``output``/audit, one row per batch.
+    State per combination holds its smallest record_id together with the timestamp of the batch
+    that brought it. A batch emits a combination only when that batch set its smallest id - the
+    first time it is seen, or (for an id arriving out of order) when a smaller id turns up; the
+    batch timestamp is replayed unchanged after a restart, so a re-run batch emits the same rows.
+    Rows are appended under ``output``/rows; running audit counts go to ``output``/audit.
     """
     complete = stream.where(~QO.any_null(CENSUS_COLUMNS)).withColumn("_seen", F.current_timestamp())
-    state = complete.groupBy(*CENSUS_COLUMNS).agg(
-        F.min("record_id").alias("first_record_id"), F.min("_seen").alias("_first_seen")
+    state = complete.groupBy(*CENSUS_COLUMNS).agg(F.min(F.struct("record_id", "_seen")).alias("_first"))
+    new = state.where(F.col("_first._seen") == F.current_timestamp()).select(
+        *CENSUS_COLUMNS, F.col("_first.record_id").alias("first_record_id")
     )
-    new = state.where(F.col("_first_seen") == F.current_timestamp()).drop("_first_seen")
     rows_path = os.path.join(output, "rows")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -70,8 +71,12 @@ def incremental_clean(spark: SparkSession, stream: DataFrame, checkpoint: str, o
 
 
 def cleaned_rows(spark: SparkSession, output: str) -> DataFrame:
-    """The combinations kept so far by :func:`incremental_clean`."""
-    return spark.read.parquet(os.path.join(output, "rows")).drop(common.BATCH_COL)
+    """The combinations kept so far by :func:`incremental_clean`, one row each.
+
+    A combination re-emitted because a smaller id arrived late is resolved to that smallest id.
+    """
+    rows = spark.read.parquet(os.path.join(output, "rows")).drop(common.BATCH_COL)
+    return rows.groupBy(*CENSUS_COLUMNS).agg(F.min("first_record_id").alias("first_record_id"))
 
 
 def running_audit(spark: SparkSession, output: str) -> DataFrame:

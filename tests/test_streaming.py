@@ -75,3 +75,22 @@ def test_landed_csv_files_each_processed_once(spark):
         bad = files.quarantined_lines(spark, out).collect()
         assert [(r["line_no"], r["reason"]) for r in bad] == [(3, "field_count")]
         assert census_csv.FIELD_COUNT == 15
+
+
+def test_incremental_clean_resolves_a_smaller_id_arriving_later(spark, sf001):
+    # Invented rows: combination A arrives with id 10, then again with id 5; B is redelivered.
+    records = tables.census_records(spark, sf001)
+    template = records.where(~QO.any_null(CENSUS_COLUMNS)).limit(2).collect()
+    a, b = template[0].asDict(), template[1].asDict()
+    with tempfile.TemporaryDirectory() as d:
+        landing, ck, out = (os.path.join(d, x) for x in ("landing", "ck", "out"))
+        first = [dict(a, record_id=10), dict(b, record_id=20)]
+        later = [dict(a, record_id=5), dict(b, record_id=20)]
+        spark.createDataFrame(first, records.schema).coalesce(1).write.parquet(os.path.join(landing, "1"))
+        intake.incremental_clean(spark, common.folder_stream(spark, landing + "/*", records.schema, 1), ck, out)
+        spark.createDataFrame(later, records.schema).coalesce(1).write.parquet(os.path.join(landing, "2"))
+        intake.incremental_clean(spark, common.folder_stream(spark, landing + "/*", records.schema, 1), ck, out)
+        got = {r["first_record_id"] for r in intake.cleaned_rows(spark, out).collect()}
+        assert got == {5, 20}
+        raw = spark.read.parquet(os.path.join(out, "rows"))
+        assert raw.where("first_record_id = 20").count() == 1
