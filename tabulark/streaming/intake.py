@@ -1,9 +1,11 @@
 """Streaming jobs over the typed intake feed and the stored model scores.
 
-The intake arrives in received_at order. Redeliveries are whole-row copies of a record, so they
-share record_id and received_at: deduplicating on that pair with a watermark on received_at
-keeps the dedup state bounded to the watermark delay. Groupings by interview day or week do not
-use a watermark: late rows arrive months after the interview and must still count, and the
+Redeliveries are whole-row copies of a record and share its record_id. They are dropped with a
+streaming de-duplication on record_id whose state keeps every id seen: no watermark is used,
+because a watermark would silently drop any row arriving behind it, and every row must count.
+The state grows with the number of distinct ids and lives in the state store (RocksDB when
+configured), spread over the shuffle partitions. Groupings by interview day or week use no
+watermark either: late rows arrive months after the interview and must still count, and the
 number of days is small, so that state is kept in full.
 """
 
@@ -20,7 +22,6 @@ from tabulark.operators import quality as QO
 from tabulark.schema import CENSUS_COLUMNS, HIGH_INCOME
 from tabulark.streaming import common
 
-REDELIVERY_DELAY = "1 hour"
 
 
 def _query(df: DataFrame, checkpoint: str, mode: str, sink, name: str):
@@ -33,9 +34,9 @@ def _query(df: DataFrame, checkpoint: str, mode: str, sink, name: str):
     )
 
 
-def without_redeliveries(stream: DataFrame, delay: str = REDELIVERY_DELAY) -> DataFrame:
-    """Drop repeated deliveries of a record (same record_id and received_at), bounded state."""
-    return stream.withWatermark("received_at", delay).dropDuplicates(["record_id", "received_at"])
+def without_redeliveries(stream: DataFrame) -> DataFrame:
+    """Drop repeated deliveries of a record (same record_id), whenever they arrive."""
+    return stream.dropDuplicates(["record_id"])
 
 
 def incremental_clean(spark: SparkSession, stream: DataFrame, checkpoint: str, output: str) -> None:
