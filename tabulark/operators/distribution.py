@@ -110,6 +110,43 @@ def histogram(
     )
 
 
+def histogram_from_counts(vc: DataFrame, group_cols: Sequence[str], bins: int = 30, edges_from: DataFrame | None = None) -> DataFrame:
+    """Equal-width histograms from value counts (group..., column_name, _value, _count).
+
+    Edges come from each column's min and max over ``edges_from`` (value counts of the whole
+    table; default ``vc`` itself), so histograms of different groups share their bins. Every
+    group that occurs gets all ``bins`` bins, empty ones as 0.
+    """
+    g = list(group_cols)
+    source = vc if edges_from is None else edges_from
+    rng = source.groupBy("column_name").agg(F.min(Q.VALUE).alias("_lo0"), F.max(Q.VALUE).alias("_hi0"))
+    same = F.col("_lo0") == F.col("_hi0")
+    rng = rng.select(
+        "column_name",
+        F.when(same, F.col("_lo0") - 0.5).otherwise(F.col("_lo0")).alias("_lo"),
+        F.when(same, F.col("_hi0") + 0.5).otherwise(F.col("_hi0")).alias("_hi"),
+    )
+    k = F.lit(bins)
+    raw_bin = F.floor(k * (F.col(Q.VALUE) - F.col("_lo")) / (F.col("_hi") - F.col("_lo"))) + 1
+    counts = (
+        vc.join(F.broadcast(rng), "column_name")
+        .withColumn("bin", F.greatest(F.least(raw_bin, k), F.lit(1)).cast("int"))
+        .groupBy("column_name", *g, "bin")
+        .agg(F.sum(Q.COUNT).alias("rows"))
+    )
+    groups = vc.select("column_name", *g).distinct()
+    grid = rng.select("column_name", "_lo", "_hi", F.explode(F.sequence(F.lit(1), k)).alias("bin")).join(groups, "column_name")
+    width = (F.col("_hi") - F.col("_lo")) / k
+    return grid.join(counts, ["column_name", *g, "bin"], "left").select(
+        "column_name",
+        *g,
+        F.col("bin").cast("int").alias("bin"),
+        (F.col("_lo") + (F.col("bin") - 1) * width).alias("bin_low"),
+        (F.col("_lo") + F.col("bin") * width).alias("bin_high"),
+        F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"),
+    )
+
+
 def kde_curves(df: DataFrame, columns: Sequence[str], points: int = 200, bins: int = 30) -> DataFrame:
     """Gaussian kernel density of each column on an even grid, with Scott's bandwidth.
 

@@ -12,7 +12,7 @@ from tabulark.functions.labels import decode_label
 from tabulark.operators import facets as FC
 from tabulark.operators import sampling, summary
 from tabulark.operators import quantiles as Q
-from tabulark.operators.distribution import box_stats, box_stats_from_counts, histogram
+from tabulark.operators.distribution import box_stats, box_stats_from_counts, histogram, histogram_from_counts
 from tabulark.plans.common import clean_labelled, default_selection_id
 from tabulark.schema import HIGH_INCOME, LOW_INCOME
 from tabulark.sources import tables
@@ -385,3 +385,40 @@ FROM f JOIN passing p USING (selection_id, income_label)
 GROUP BY ALL
 """
 )
+
+
+def histogram_by_selection(spark: SparkSession, location: str) -> DataFrame:
+    """30-bin histograms of age and weekly hours for every saved selection, on shared edges.
+
+    Edges come from each column's range over all records, so a selection's bars line up with
+    the unfiltered chart. Counts per (facet combination, column, value) are summed per
+    selection, so one scan serves every selection; selections passing no rows get no rows.
+    """
+    df = clean_labelled(spark, location)
+    columns = ["age", "hours_per_week"]
+    everything = Q.unpivot_value_counts(df, columns)
+    per_combo = Q.unpivot_value_counts(df, columns, group_cols=["income_label", "sex", "race"])
+    sels = tables.facet_selections(spark, location)
+    matched = FC.match_selections(sels, per_combo, FACET_LISTS, ["column_name", Q.VALUE], [Q.COUNT])
+    out = histogram_from_counts(matched, ["selection_id"], bins=30, edges_from=everything)
+    return out.select("selection_id", "column_name", "bin", "bin_low", "bin_high", "rows")
+
+
+HISTOGRAM_BY_SELECTION_SQL = (
+    "WITH "
+    + _SELECTION_PASS_SQL
+    + """,
+lng AS (SELECT selection_id, unnest(['age', 'hours_per_week']) AS column_name,
+               unnest([CAST(age AS DOUBLE), CAST(hours_per_week AS DOUBLE)]) AS x FROM passing),
+alll AS (SELECT unnest(['age', 'hours_per_week']) AS column_name, unnest([CAST(age AS DOUBLE), CAST(hours_per_week AS DOUBLE)]) AS x FROM census_clean),
+r0 AS (SELECT column_name, min(x) AS lo0, max(x) AS hi0 FROM alll GROUP BY column_name),
+r AS (SELECT column_name, CASE WHEN lo0 = hi0 THEN lo0 - 0.5 ELSE lo0 END AS lo, CASE WHEN lo0 = hi0 THEN hi0 + 0.5 ELSE hi0 END AS hi FROM r0),
+c AS (SELECT l.selection_id, l.column_name, CAST(least(floor(30 * (l.x - r.lo) / (r.hi - r.lo)) + 1, 30) AS INTEGER) AS bin, count(*) AS rows
+      FROM lng l JOIN r USING (column_name) GROUP BY ALL),
+g AS (SELECT DISTINCT selection_id, column_name FROM lng),
+grid AS (SELECT g.selection_id, r.column_name, r.lo, r.hi, CAST(b.bin AS INTEGER) AS bin FROM g JOIN r USING (column_name) CROSS JOIN range(1, 31) b(bin))
+SELECT grid.selection_id, grid.column_name, grid.bin, grid.lo + (grid.bin - 1) * (grid.hi - grid.lo) / 30 AS bin_low,
+       grid.lo + grid.bin * (grid.hi - grid.lo) / 30 AS bin_high, coalesce(c.rows, 0) AS rows
+FROM grid LEFT JOIN c USING (selection_id, column_name, bin)
+"""
+)
