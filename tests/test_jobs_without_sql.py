@@ -106,3 +106,18 @@ def test_saved_model_jobs_agree(spark, sf001):
     )
     assert feats.select("feature_count").distinct().collect()[0][0] == len(NUMERIC_MEASURES) + cats
     assert math.isfinite(trained["roc_auc"])
+
+
+def test_welch_hours_by_education_matches_brute_force(spark, sf001):
+    got = statistics.welch_ttest_hours_by_education(spark, sf001).toPandas().set_index("education")
+    pdf = tables.census_clean(spark, sf001).select("education", "hours_per_week", "income").toPandas()
+    assert set(got.index) == set(pdf.education)
+    for edu, g in pdf.groupby("education"):
+        hi = g.loc[~g.income, "hours_per_week"].astype(float).tolist()
+        lo = g.loc[g.income, "hours_per_week"].astype(float).tolist()
+        row = got.loc[edu]
+        assert (row["n1"], row["n2"]) == (len(hi), len(lo))
+        if len(hi) >= 2 and len(lo) >= 2:
+            t, dof, p = welch_brute(hi, lo)
+            assert row["t"] == pytest.approx(t, rel=1e-9) and row["df"] == pytest.approx(dof, rel=1e-9)
+            assert row["p"] == pytest.approx(p, abs=1e-6)
