@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabulark.functions.randomness import fast_uniform, poisson_draw
@@ -24,9 +24,9 @@ def box_stats(df: DataFrame, group_cols: Sequence[str], value: Column | str, met
     """Per group: rows, q1, median, q3, whiskers and the outlier count.
 
     The fences are q1 - 1.5 IQR and q3 + 1.5 IQR; a whisker is the most extreme observed value
-    inside its fence. Quartiles, fences and whiskers are evaluated over the ranked value counts
-    of each group with window aggregates, then collapsed by one aggregation that reuses the
-    same partitioning, so there is a single shuffle of (group, value, count) rows.
+    inside its fence. Quartiles come from the ranked value counts by one aggregation, are joined
+    back (one row per group) and the whiskers and outliers by a second aggregation; all of it
+    works on (group, value, count) rows, never on raw rows.
     """
     g = list(group_cols)
     return box_stats_from_counts(Q.value_counts(df, g, value), g, method)
@@ -36,8 +36,9 @@ def box_stats_from_counts(vc: DataFrame, group_cols: Sequence[str], method: str
     """Box statistics from value counts (group..., _value, _count), e.g. counts already summed per saved view."""
     g = list(group_cols)
     ranked = Q.with_ranks(vc, g)
-    qcols = Q.quantile_window_columns(BOX_PROBS, g, method)
-    ranked = ranked.select("*", *[c.alias(k) for k, c in qcols.items()])
+    quartiles = Q.quantiles_by_group(ranked, g, BOX_PROBS, method)
+    # One row per group: joined back so the fences can be applied to every value of the group.
+    ranked = ranked.join(quartiles, g)
     iqr = F.col("q3") - F.col("q1")
     ranked = ranked.withColumn("_lo", F.col("q1") - WHISKER_SPAN * iqr).withColumn("_hi", F.col("q3") + WHISKER_SPAN * iqr)
     v = F.col(Q.VALUE)
@@ -156,14 +157,14 @@ def kde_curves(df: DataFrame, columns: Sequence[str], points: int = 200, bins: i
     Work is distinct values x grid points, independent of the row count.
     """
     vc = Q.unpivot_value_counts(df, columns)
-    whole = Window.partitionBy("column_name")
     c, v = F.col(Q.COUNT), F.col(Q.VALUE)
-    vc = vc.withColumn("_n", F.sum(c).over(whole)).withColumn("_mean", F.sum(c * v).over(whole) / F.col("_n"))
-    vc = (
-        vc.withColumn("_m2", F.sum(c * (v - F.col("_mean")) ** 2).over(whole))
-        .withColumn("_min", F.min(v).over(whole))
-        .withColumn("_max", F.max(v).over(whole))
+    stats = Q.group_stats(vc, ["column_name"]).select(
+        "column_name", "_n", (F.col("_sum") / F.col(Q.N)).alias("_mean"), F.col("_lo").alias("_min"), F.col("_hi").alias("_max")
     )
+    # One row per column: the moments are finished on the value counts joined to it.
+    vc = vc.join(F.broadcast(stats), "column_name")
+    m2 = vc.groupBy("column_name").agg(F.sum(c * (v - F.col("_mean")) ** 2).alias("_m2"))
+    vc = vc.join(F.broadcast(m2), "column_name")
     s = F.sqrt(F.col("_m2") / (F.col("_n") - 1))
     vc = vc.where((F.col("_n") >= 2) & (F.col("_m2") > 0)).withColumn("_h", s * F.pow(F.col("_n").cast("double"), -0.2))
     step = (F.col("_max") - F.col("_min")) / F.lit(points - 1)

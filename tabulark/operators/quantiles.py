@@ -3,8 +3,10 @@
 Spark's ``percentile`` buffers every value of a group in one task, which breaks when one group
 holds a large share of the rows. Here the data is first reduced to one row per (group, value)
 with its count - a map-side combined aggregation whose size is bounded by the number of distinct
-values, not rows - and ranks are found with a running sum inside each group. The quantile is then
-read off the value whose cumulative count covers the needed rank. Both interpolation rules of
+values, not rows. Ranks come from running sums that never span a whole group: each group's value
+range is cut into buckets, the running sum runs inside (group, bucket), and each bucket's offset
+is a running sum over that group's bucket totals (at most ``RANK_BUCKETS`` rows). The quantile is
+then read off the value whose cumulative count covers the needed rank, by a plain aggregation. Both interpolation rules of
 Hyndman and Fan are supported: ``linear`` (type 7, position (n-1)p+1) and ``hazen`` (type 5,
 position np+0.5 clamped to [1, n]).
 """
@@ -20,6 +22,7 @@ VALUE = "_value"
 COUNT = "_count"
 CUM = "_cum"
 N = "_n"
+RANK_BUCKETS = 1024
 
 
 def as_measure(value: Column) -> Column:
@@ -64,11 +67,34 @@ def unpivot_value_counts(
     )
 
 
-def with_ranks(vc: DataFrame, group_cols: Sequence[str]) -> DataFrame:
-    """Add the running count ``_cum`` and the group size ``_n`` to value counts."""
-    ordered = Window.partitionBy(*group_cols).orderBy(VALUE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*group_cols)
-    return vc.withColumn(CUM, F.sum(COUNT).over(ordered)).withColumn(N, F.sum(COUNT).over(whole))
+def group_stats(vc: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+    """One row per group of value counts: _n, _sum (of values), _lo and _hi."""
+    return vc.groupBy(*group_cols).agg(
+        F.sum(COUNT).alias(N),
+        F.sum(F.col(COUNT) * F.col(VALUE)).alias("_sum"),
+        F.min(VALUE).alias("_lo"),
+        F.max(VALUE).alias("_hi"),
+    )
+
+
+def with_ranks(vc: DataFrame, group_cols: Sequence[str], buckets: int = RANK_BUCKETS) -> DataFrame:
+    """Add the running count ``_cum``, the group size ``_n`` and the group's ``_sum``, ``_lo``, ``_hi``.
+
+    The running count is assembled from bucket offsets and running sums inside buckets, so no
+    window covers all distinct values of a group.
+    """
+    g = list(group_cols)
+    stats = group_stats(vc, g)
+    span = F.col("_hi") - F.col("_lo")
+    bucket = F.when(span > 0, F.least(F.floor(F.lit(buckets) * (F.col(VALUE) - F.col("_lo")) / span), F.lit(buckets - 1))).otherwise(0)
+    ranked = vc.join(stats, g).withColumn("_bk", bucket.cast("int"))
+    inside = Window.partitionBy(*g, "_bk").orderBy(VALUE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = ranked.withColumn("_cum_in", F.sum(COUNT).over(inside))
+    totals = ranked.groupBy(*g, "_bk").agg(F.sum(COUNT).alias("_bsum"))
+    earlier = Window.partitionBy(*g).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.withColumn("_off", F.coalesce(F.sum("_bsum").over(earlier), F.lit(0))).drop("_bsum")
+    ranked = ranked.join(offsets, [*g, "_bk"]).withColumn(CUM, F.col("_off") + F.col("_cum_in"))
+    return ranked.drop("_bk", "_cum_in", "_off")
 
 
 def _position(p: float, method: str) -> Column:
@@ -107,18 +133,11 @@ def quantile_aggregates(probs: dict[str, float], method: str = "linear") -> tupl
     return aggs, finals
 
 
-def quantile_window_columns(probs: dict[str, float], group_cols: Sequence[str], method: str = "linear") -> dict[str, Column]:
-    """The same quantiles as window expressions over each group, attached to every value row."""
-    whole = Window.partitionBy(*group_cols)
-    cols: dict[str, Column] = {}
-    for name, p in probs.items():
-        h = _position(p, method)
-        lo = F.floor(h)
-        hi = F.least(lo + 1, F.col(N))
-        x_lo = _value_at(lo).over(whole)
-        x_hi = _value_at(hi).over(whole)
-        cols[name] = x_lo + (h - lo) * (x_hi - x_lo)
-    return cols
+def quantiles_by_group(ranked: DataFrame, group_cols: Sequence[str], probs: dict[str, float], method: str = "linear") -> DataFrame:
+    """One row per group of ranked value counts: the requested quantiles (no window over the group)."""
+    aggs, finals = quantile_aggregates(probs, method)
+    out = ranked.groupBy(*group_cols).agg(*aggs)
+    return out.select(*group_cols, *[finals[k].alias(k) for k in probs])
 
 
 def exact_quantiles(

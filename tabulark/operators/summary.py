@@ -31,8 +31,7 @@ def describe(
     g = [*group_cols, "column_name"]
     counted = Q.unpivot_value_counts(df, columns, group_cols, keep_nulls=count_nulls)
     ranked = Q.with_ranks(counted.where(F.col(Q.VALUE).isNotNull()), g)
-    whole = Window.partitionBy(*g)
-    ranked = ranked.withColumn("_mean", F.sum(F.col(Q.COUNT) * F.col(Q.VALUE)).over(whole) / F.col(Q.N))
+    ranked = ranked.withColumn("_mean", F.col("_sum") / F.col(Q.N))
     q_aggs, q_final = Q.quantile_aggregates(probs, method)
     out = ranked.groupBy(*g).agg(
         F.max(Q.N).alias("n"),

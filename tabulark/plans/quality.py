@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tabulark.functions.labels import encode_label, is_known_label
 from tabulark.functions.text import strip_unicode_space
 from tabulark.operators import quality as QO
-from tabulark.schema import CENSUS_COLUMNS, HIGH_INCOME, TEXT_COLUMNS
+from tabulark.operators import summary
+from tabulark.schema import CENSUS_COLUMNS, HIGH_INCOME, NUMERIC_MEASURES, TEXT_COLUMNS
 from tabulark.session import run_dir, table_tag
 from tabulark.sources import sinks, tables
 
@@ -378,9 +379,6 @@ def describe_by_source_file(spark: SparkSession, location: str) -> DataFrame:
     min, quartiles (linear) and max, so a delivery with shifted or broken values stands out.
     Computed from per-file value counts in one scan; a file holding most rows costs no more.
     """
-    from tabulark.operators import summary
-    from tabulark.schema import NUMERIC_MEASURES
-
     df = tables.census_records(spark, location)
     stats = summary.describe(df, NUMERIC_MEASURES, group_cols=["source_file"], probs=summary.QUARTILES, count_nulls=True)
     return stats.select("source_file", "column_name", "n", "nulls", "mean", "std", "min", "p25", "p50", "p75", "max")
@@ -388,5 +386,5 @@ def describe_by_source_file(spark: SparkSession, location: str) -> DataFrame:
 
 DESCRIBE_BY_SOURCE_FILE_SQL = "SELECT source_file, column_name, count(x) AS n, count(*) - count(x) AS nulls, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min, quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS p50, quantile_cont(x, 0.75) AS p75, max(x) AS max FROM (" + " UNION ALL ".join(
     f"SELECT source_file, '{c}' AS column_name, CAST({c} AS DOUBLE) AS x FROM census_records"
-    for c in ["age", "fnlwgt", "education_num", "capital_gain", "capital_loss", "hours_per_week"]
+    for c in NUMERIC_MEASURES
 ) + ") GROUP BY source_file, column_name"
