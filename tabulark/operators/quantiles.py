@@ -3,10 +3,11 @@
 Spark's ``percentile`` buffers every value of a group in one task, which breaks when one group
 holds a large share of the rows. Here the data is first reduced to one row per (group, value)
 with its count - a map-side combined aggregation whose size is bounded by the number of distinct
-values, not rows. Ranks come from running sums that never span a whole group: each group's value
-range is cut into buckets, the running sum runs inside (group, bucket), and each bucket's offset
-is a running sum over that group's bucket totals (at most ``RANK_BUCKETS`` rows). The quantile is
-then read off the value whose cumulative count covers the needed rank, by a plain aggregation. Both interpolation rules of
+values, not rows. Ranks come from running sums that never span a whole group: values fall into
+buckets on a logarithmic scale, the running sum runs inside (group, bucket), and each bucket's
+offset is a running sum over that group's bucket totals (one row per occupied bucket). The
+quantile is then read off the value whose cumulative count covers the needed rank, by a plain
+aggregation. Both interpolation rules of
 Hyndman and Fan are supported: ``linear`` (type 7, position (n-1)p+1) and ``hazen`` (type 5,
 position np+0.5 clamped to [1, n]).
 """
@@ -22,7 +23,8 @@ VALUE = "_value"
 COUNT = "_count"
 CUM = "_cum"
 N = "_n"
-RANK_BUCKETS = 1024
+# Rank buckets per doubling of |value|: values 1e5-1e6 spread over about 200 buckets.
+RANK_BUCKETS_PER_OCTAVE = 64
 
 
 def as_measure(value: Column) -> Column:
@@ -77,22 +79,36 @@ def group_stats(vc: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     )
 
 
-def with_ranks(vc: DataFrame, group_cols: Sequence[str], buckets: int = RANK_BUCKETS) -> DataFrame:
-    """Add the running count ``_cum``, the group size ``_n`` and the group's ``_sum``, ``_lo``, ``_hi``.
+def value_bucket(value: Column, per_octave: int = RANK_BUCKETS_PER_OCTAVE) -> Column:
+    """A bucket number that never decreases as the value grows: ``per_octave`` buckets per
+    doubling of |value|, mirrored for negative values. Needs no statistics of the data."""
+    a = F.least(F.floor(F.log2(F.abs(value) + 1) * per_octave), F.lit(1 << 20)).cast("int")
+    return F.when(value >= 0, a).otherwise(-a - 1)
 
-    The running count is assembled from bucket offsets and running sums inside buckets, so no
-    window covers all distinct values of a group.
+
+def with_ranks(vc: DataFrame, group_cols: Sequence[str], per_octave: int = RANK_BUCKETS_PER_OCTAVE) -> DataFrame:
+    """Add the running count ``_cum``, the group size ``_n`` and the group's value total ``_sum``.
+
+    Values fall into buckets ordered like the values themselves; the running count is the
+    bucket's offset (a running sum over the group's bucket totals, one row per bucket) plus a
+    running sum inside the bucket, so no window covers all distinct values of a group.
     """
     g = list(group_cols)
-    stats = group_stats(vc, g)
-    span = F.col("_hi") - F.col("_lo")
-    bucket = F.when(span > 0, F.least(F.floor(F.lit(buckets) * (F.col(VALUE) - F.col("_lo")) / span), F.lit(buckets - 1))).otherwise(0)
-    ranked = vc.join(stats, g).withColumn("_bk", bucket.cast("int"))
+    ranked = vc.withColumn("_bk", value_bucket(F.col(VALUE), per_octave))
     inside = Window.partitionBy(*g, "_bk").orderBy(VALUE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = ranked.withColumn("_cum_in", F.sum(COUNT).over(inside))
-    totals = ranked.groupBy(*g, "_bk").agg(F.sum(COUNT).alias("_bsum"))
+    totals = ranked.groupBy(*g, "_bk").agg(
+        F.sum(COUNT).alias("_bsum"), F.sum(F.col(COUNT) * F.col(VALUE)).alias("_bsv")
+    )
     earlier = Window.partitionBy(*g).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("_off", F.coalesce(F.sum("_bsum").over(earlier), F.lit(0))).drop("_bsum")
+    whole = Window.partitionBy(*g)
+    offsets = totals.select(
+        *g,
+        "_bk",
+        F.coalesce(F.sum("_bsum").over(earlier), F.lit(0)).alias("_off"),
+        F.sum("_bsum").over(whole).alias(N),
+        F.sum("_bsv").over(whole).alias("_sum"),
+    )
     ranked = ranked.join(offsets, [*g, "_bk"]).withColumn(CUM, F.col("_off") + F.col("_cum_in"))
     return ranked.drop("_bk", "_cum_in", "_off")
 

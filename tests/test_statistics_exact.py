@@ -252,7 +252,7 @@ def test_kpis_with_absent_columns(spark):
     assert (empty["rows"], empty["mean_hours"], empty["high_income_pct"]) == (0, None, 0.0)
 
 
-@pytest.mark.parametrize("buckets", [1, 3, 1024])
+@pytest.mark.parametrize("buckets", [0, 1, 64])
 def test_bucketed_ranks_give_exact_quantiles(spark, buckets):
     import numpy as np
 
@@ -261,7 +261,7 @@ def test_bucketed_ranks_give_exact_quantiles(spark, buckets):
     values = [((i * 7919) % 101) / 4.0 for i in range(997)] + [1e9, -5.0, 3.25, 3.25]
     rows = [(i % 3, v) for i, v in enumerate(values)]
     df = spark.createDataFrame(rows, "g int, x double")
-    ranked = Q.with_ranks(Q.value_counts(df, ["g"], "x"), ["g"], buckets=buckets)
+    ranked = Q.with_ranks(Q.value_counts(df, ["g"], "x"), ["g"], per_octave=buckets)
     probs = {"p10": 0.1, "p25": 0.25, "p50": 0.5, "p90": 0.9}
     got = {r["g"]: r for r in Q.quantiles_by_group(ranked, ["g"], probs).collect()}
     for g in range(3):
