@@ -175,7 +175,8 @@ def kpi_by_selection(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-_SELECTION_PASS_SQL = """
+# Common table expressions for DuckDB: every (selection, record) pair where the record passes.
+SELECTION_PASSING_SQL = """
 sel AS (SELECT * FROM facet_selections),
 lab AS (SELECT *, CASE WHEN income THEN '<=50K' ELSE '>50K' END AS income_label FROM census_clean),
 passing AS (
@@ -188,7 +189,7 @@ passing AS (
 
 KPI_BY_SELECTION_SQL = (
     "WITH "
-    + _SELECTION_PASS_SQL
+    + SELECTION_PASSING_SQL
     + """
 SELECT s.selection_id, s.name, count(p.selection_id) AS rows, avg(p.age) AS mean_age, avg(p.hours_per_week) AS mean_hours,
        coalesce(100.0 * count(p.selection_id) FILTER (WHERE NOT p.income) / nullif(count(p.selection_id), 0), 0.0) AS high_income_pct
@@ -218,7 +219,7 @@ def hours_by_occupation_income_by_selection(spark: SparkSession, location: str)
 
 HOURS_BY_OCCUPATION_INCOME_BY_SELECTION_SQL = (
     "WITH "
-    + _SELECTION_PASS_SQL
+    + SELECTION_PASSING_SQL
     + """
 SELECT selection_id, occupation, income_label, count(*) AS rows, avg(hours_per_week) AS mean_hours,
        CAST(row_number() OVER (PARTITION BY selection_id ORDER BY avg(hours_per_week) DESC, occupation, income_label) AS INTEGER) AS position
@@ -371,7 +372,7 @@ def box_stats_hours_by_income_by_selection(spark: SparkSession, location: str) -
 
 BOX_STATS_HOURS_BY_INCOME_BY_SELECTION_SQL = (
     "WITH "
-    + _SELECTION_PASS_SQL
+    + SELECTION_PASSING_SQL
     + """,
 qs AS (SELECT selection_id, income_label, count(*) AS rows, quantile_cont(hours_per_week, 0.25) AS q1,
               quantile_cont(hours_per_week, 0.5) AS median, quantile_cont(hours_per_week, 0.75) AS q3
@@ -406,7 +407,7 @@ def histogram_by_selection(spark: SparkSession, location: str) -> DataFrame:
 
 HISTOGRAM_BY_SELECTION_SQL = (
     "WITH "
-    + _SELECTION_PASS_SQL
+    + SELECTION_PASSING_SQL
     + """,
 lng AS (SELECT selection_id, unnest(['age', 'hours_per_week']) AS column_name,
                unnest([CAST(age AS DOUBLE), CAST(hours_per_week AS DOUBLE)]) AS x FROM passing),

@@ -13,7 +13,7 @@ from tabulark.operators import facets as FC
 from tabulark.operators import inference, summary
 from tabulark.operators.distribution import bootstrap_mean_ci
 from tabulark.plans.common import clean_labelled
-from tabulark.plans.dashboard import FACET_LISTS
+from tabulark.plans.dashboard import SELECTION_PASSING_SQL, FACET_LISTS
 from tabulark.schema import NUMERIC_MEASURES
 from tabulark.sources import tables
 
@@ -235,3 +235,60 @@ def census_statistics(spark: SparkSession, location: str) -> DataFrame:
         .unionByName(long(corr, "correlation", "col_a", "col_b", ["r", "position"]))
         .unionByName(long(welch, "welch", "variable", None, ["mean_high", "mean_low", "t", "p", "significant"]))
     )
+
+
+def _welch_sql(source: str, keys: list[str], columns: str) -> str:
+    """Welch's test in DuckDB SQL over ``source`` (keys..., x, hi), an independent check.
+
+    DuckDB has no incomplete beta function, so the two-sided p-value is
+    1 - 2 C * integral of cos(u)^(df-1) over [0, atan(|t| / sqrt(df))], with
+    C = Gamma((df+1)/2) / (Gamma(df/2) sqrt(pi)), by Simpson's rule on 2000 intervals.
+    """
+    k = ", ".join(keys)
+    kk = (k + ", ") if keys else ""
+    join_on = " AND ".join(f"s.{c} IS NOT DISTINCT FROM q.{c}" for c in keys) or "TRUE"
+    return f"""
+WITH src AS ({source}),
+m AS (SELECT {kk}count(x) FILTER (WHERE hi) AS n1, avg(x) FILTER (WHERE hi) AS mean1, var_samp(x) FILTER (WHERE hi) AS var1,
+             count(x) FILTER (WHERE NOT hi) AS n2, avg(x) FILTER (WHERE NOT hi) AS mean2, var_samp(x) FILTER (WHERE NOT hi) AS var2
+      FROM src {('GROUP BY ' + k) if keys else ''}),
+s AS (SELECT *, CASE WHEN n1 >= 2 AND n2 >= 2 AND var1 / n1 + var2 / n2 > 0 THEN (mean1 - mean2) / sqrt(var1 / n1 + var2 / n2) END AS t,
+             CASE WHEN n1 >= 2 AND n2 >= 2 AND var1 / n1 + var2 / n2 > 0 THEN pow(var1 / n1 + var2 / n2, 2)
+                  / (pow(var1 / n1, 2) / (n1 - 1) + pow(var2 / n2, 2) / (n2 - 1)) END AS df FROM m),
+q AS (SELECT s.*, sum(CASE WHEN g.i IN (0, 2000) THEN 1 WHEN g.i % 2 = 1 THEN 4 ELSE 2 END
+                      * pow(cos(g.i * atan(abs(s.t) / sqrt(s.df)) / 2000), s.df - 1) * atan(abs(s.t) / sqrt(s.df)) / 6000) AS integral
+      FROM s CROSS JOIN range(0, 2001) g(i) WHERE s.t IS NOT NULL GROUP BY ALL),
+r AS (SELECT s.*, CASE WHEN q.integral IS NOT NULL THEN
+             greatest(0.0, 1 - 2 * exp(lgamma((q.df + 1) / 2) - lgamma(q.df / 2)) / sqrt(pi()) * q.integral) END AS p
+      FROM s LEFT JOIN q ON {join_on})
+SELECT {columns}, CASE WHEN p < 0.05 THEN 'Yes' ELSE 'No' END AS significant FROM r
+"""
+
+
+WELCH_TTEST_AGE_SQL = _welch_sql(
+    "SELECT CAST(age AS DOUBLE) AS x, NOT income AS hi FROM census_clean", [], "n1, n2, mean1, mean2, t, df, p"
+)
+
+WELCH_TTEST_ALL_SQL = _welch_sql(
+    " UNION ALL ".join(f"SELECT '{c}' AS variable, CAST({c} AS DOUBLE) AS x, NOT income AS hi FROM census_clean" for c in NUMERIC_MEASURES),
+    ["variable"],
+    "variable, mean1 AS mean_high, mean2 AS mean_low, t, p",
+)
+
+WELCH_TTEST_BY_GROUP_SQL = _welch_sql(
+    "SELECT occupation, CAST(hours_per_week AS DOUBLE) AS x, NOT income AS hi FROM census_clean", ["occupation"],
+    "occupation, n1, n2, t, df, p",
+)
+
+WELCH_TTEST_HOURS_BY_EDUCATION_SQL = _welch_sql(
+    "SELECT education, CAST(hours_per_week AS DOUBLE) AS x, NOT income AS hi FROM census_clean", ["education"],
+    "education, n1, n2, mean1, mean2, t, df, p",
+)
+
+WELCH_TTEST_BY_SELECTION_SQL = _welch_sql(
+    "WITH "
+    + SELECTION_PASSING_SQL
+    + " SELECT s.selection_id, CAST(p.age AS DOUBLE) AS x, NOT p.income AS hi FROM sel s LEFT JOIN passing p USING (selection_id)",
+    ["selection_id"],
+    "selection_id, n1, n2, t, df, p",
+)
