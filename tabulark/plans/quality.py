@@ -246,6 +246,14 @@ def normalize_text_fields(spark: SparkSession, location: str) -> DataFrame:
     return df.withColumns({c: strip_unicode_space(F.col(c)) for c in TEXT_COLUMNS})
 
 
+# Unicode white space: tab to carriage return, next line, and every space separator.
+_UNICODE_SPACE_RE = "[\\t\\n\\x0B\\f\\r\\x{85}\\p{Z}]"
+NORMALIZE_TEXT_FIELDS_SQL = "SELECT " + ", ".join(
+    (f"regexp_replace({c}, '^{_UNICODE_SPACE_RE}+|{_UNICODE_SPACE_RE}+$', '', 'g') AS {c}" if c in TEXT_COLUMNS else c)
+    for c in ["record_id", *CENSUS_COLUMNS, "interviewed_at", "received_at", "source_file"]
+) + " FROM census_records"
+
+
 def encode_income_label(spark: SparkSession, location: str) -> DataFrame:
     """record_id, the stored income text and its boolean code (true = <=50K, null = unknown)."""
     df = tables.census_records(spark, location)
