@@ -88,6 +88,8 @@ def test_report_rounds_halves_up_on_exact_value(spark):
 
 
 def test_malformed_lines_are_quarantined_with_reason(spark):
+    # Made-up lines: a header, short and long lines, text and an overflow in the age field,
+    # a blank line, tab padding with a carriage return, and a label with a trailing period.
     text = (
         "age, workclass, fnlwgt, education, education-num, marital-status, occupation, relationship, race, sex, "
         "capital-gain, capital-loss, hours-per-week, native-country, income\n"
@@ -122,6 +124,7 @@ def test_staged_loader_agrees_when_missing_marks_follow_a_space(spark):
 
 
 def test_unknown_label_blocks_the_write(spark):
+    # The made-up file with one label deliberately corrupted.
     text = SMALL_CSV.replace("55, ?, >50K", "55, Z, >50K.")
     with tempfile.TemporaryDirectory() as d:
         out = os.path.join(d, "ingest")
@@ -150,6 +153,7 @@ def test_spark_csv_reader_fails_fast_on_text_in_integer(spark):
         assert df.where(F.col("age").isNotNull()).count() == 12
         assert df.where("workclass IS NULL").count() == 2
     with tempfile.TemporaryDirectory() as d:
+        # The made-up file with text deliberately put into an integer field.
         with open(os.path.join(d, "bad.csv"), "w") as fh:
             fh.write(SMALL_CSV.replace("22, Private", "x22, Private"))
         with pytest.raises(Exception):
