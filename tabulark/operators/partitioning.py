@@ -12,7 +12,12 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     resampling on it would then use one core. Large inputs already arrive in many more
     partitions than there are cores, and are returned unchanged, so no shuffle is added there.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (such as Spark Connect) keep the input partitioning.
+        return df
+    if current >= target:
         return df
     return df.repartition(target)
