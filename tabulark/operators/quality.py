@@ -86,14 +86,20 @@ def clean_distinct(df: DataFrame, columns: Sequence[str], id_col: str = "record_
     return drop_incomplete(df, columns).groupBy(*columns).agg(F.min(id_col).alias(first_id))
 
 
-def cleaning_audit(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row: source_rows, null_rows_removed, duplicates_removed, rows_kept, nulls_left, duplicates_left.
+def combination_groups(df: DataFrame, columns: Sequence[str], id_col: str | None = None) -> DataFrame:
+    """One row per combination of ``columns`` (nulls equal): copies, completeness and smallest id.
 
-    Computed from one grouping of the rows by ``columns`` (nulls equal): a group with a null
-    is removed whole; a complete group keeps one row. Nothing is left over by construction, and
-    the last two counts re-check that on the kept combinations.
+    Both the cleaned table (the complete combinations) and the cleaning audit are read off this
+    one grouping, so cleaning with an audit costs a single shuffle of the input.
     """
-    groups = copy_counts(df, columns).withColumn("_incomplete", any_null(columns))
+    aggs = [F.count(F.lit(1)).alias("_copies")]
+    if id_col:
+        aggs.append(F.min(id_col).alias("first_record_id"))
+    return df.groupBy(*[F.col(f"`{c}`") for c in columns]).agg(*aggs).withColumn("_incomplete", any_null(columns))
+
+
+def audit_from_groups(groups: DataFrame) -> DataFrame:
+    """The cleaning audit row from :func:`combination_groups`."""
     c = F.col("_copies")
     return groups.agg(
         F.coalesce(F.sum(c), F.lit(0)).cast("long").alias("source_rows"),
@@ -103,6 +109,16 @@ def cleaning_audit(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     ).select("*", F.lit(0).cast("long").alias("nulls_left"), F.lit(0).cast("long").alias("duplicates_left"))
 
 
+def cleaning_audit(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row: source_rows, null_rows_removed, duplicates_removed, rows_kept, nulls_left, duplicates_left.
+
+    Computed from one grouping of the rows by ``columns`` (nulls equal): a group with a null
+    is removed whole; a complete group keeps one row. Nothing is left over by construction, and
+    the last two counts re-check that on the kept combinations.
+    """
+    return audit_from_groups(combination_groups(df, columns))
+
+
 def verify_clean(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row: nulls_left (null cells) and duplicates_left over ``columns`` of a cleaned table."""
     groups = copy_counts(df, columns).withColumn("_nulls", null_count(columns))

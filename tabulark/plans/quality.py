@@ -147,15 +147,17 @@ def cleaned_records(spark: SparkSession, location: str) -> DataFrame:
 
 
 def clean_census_records_job(spark: SparkSession, location: str, output: str) -> tuple[DataFrame, DataFrame]:
-    """Clean the intake feed, write the cleaned table to ``output`` and return (rows, audit).
+    """Clean the intake feed; write ``output``/rows (the cleaned table) and ``output``/audit.
 
-    The rows returned are read back from the written table, so later work does not recompute
-    the cleaning. The audit is computed from the same grouping that drives the cleaning.
+    One grouping of the feed by the census columns drives both: it is persisted (one row per
+    combination), the complete combinations are written as the cleaned table and the audit row
+    is aggregated from the same groups. Both are returned as read back from the written tables.
     """
-    sinks.write_parquet(cleaned_records(spark, location), output)
-    rows = spark.read.parquet(output)
-    audit = QO.cleaning_audit(tables.census_records(spark, location), CENSUS_COLUMNS)
-    return rows, audit
+    groups = QO.combination_groups(tables.census_records(spark, location), CENSUS_COLUMNS, "record_id").persist()
+    sinks.write_parquet(groups.where(~F.col("_incomplete")).select(*CENSUS_COLUMNS, "first_record_id"), f"{output}/rows")
+    sinks.write_parquet(QO.audit_from_groups(groups), f"{output}/audit")
+    groups.unpersist()
+    return spark.read.parquet(f"{output}/rows"), spark.read.parquet(f"{output}/audit")
 
 
 def clean_census_records(spark: SparkSession, location: str) -> DataFrame:

@@ -121,3 +121,17 @@ def test_welch_hours_by_education_matches_brute_force(spark, sf001):
             t, dof, p = welch_brute(hi, lo)
             assert row["t"] == pytest.approx(t, rel=1e-9) and row["df"] == pytest.approx(dof, rel=1e-9)
             assert row["p"] == pytest.approx(p, abs=1e-6)
+
+
+def test_cleaning_job_writes_rows_and_matching_audit(spark, sf001):
+    import os
+    import tempfile
+
+    from tabulark.operators import quality as QO
+
+    with tempfile.TemporaryDirectory() as d:
+        rows, audit = quality.clean_census_records_job(spark, sf001, os.path.join(d, "clean"))
+        a = audit.first().asDict()
+        assert a == QO.cleaning_audit(tables.census_records(spark, sf001), CENSUS_COLUMNS).first().asDict()
+        assert rows.count() == a["rows_kept"]
+        assert rows.where("first_record_id IS NULL").count() == 0
