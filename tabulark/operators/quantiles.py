@@ -23,8 +23,8 @@ VALUE = "_value"
 COUNT = "_count"
 CUM = "_cum"
 N = "_n"
-# Rank buckets per doubling of |value|: values 1e5-1e6 spread over about 200 buckets.
-RANK_BUCKETS_PER_OCTAVE = 64
+# Rank buckets per doubling of |value|: values 1e5-1e6 spread over about 3,400 buckets.
+RANK_BUCKETS_PER_OCTAVE = 1024
 
 
 def as_measure(value: Column) -> Column:
