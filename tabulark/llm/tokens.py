@@ -14,6 +14,11 @@ import tiktoken
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+def vocabulary_path(folder: str | None = None) -> str:
+    """The rank file of the 50,256-entry byte-level vocabulary in ``folder``, by default ``$TOKENIZER_DIR``."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
 class Encoder:
     """Encodes whole texts; strings of special tokens are ordinary text."""
 
