@@ -11,12 +11,12 @@ def thousands(n: Column) -> Column:
     return F.format_number(n.cast("long"), 0)
 
 
-def exact_ratio_one_decimal(numerator: Column, denominator: Column, scale: float = 1.0) -> Column:
+def exact_ratio_one_decimal(numerator: Column, denominator: Column, scale: int = 1) -> Column:
     """``scale * numerator / denominator`` written with one decimal, rounded to nearest (halves up).
 
-    The ratio is formed in decimals from exact integer totals, so the rounding is decided on the
-    exact value rather than on a binary floating-point approximation of it.
+    For totals that are not negative. All steps are whole-number divisions, so the ratio is rounded once.
     """
-    num = numerator.cast("decimal(38,0)") * F.lit(scale).cast("decimal(10,2)")
-    ratio = num / denominator.cast("decimal(38,0)")
-    return F.round(ratio, 1).cast("decimal(38,1)").cast("string")
+    whole = lambda a, b: F.call_function("div", a, b)
+    n, d = numerator.cast("decimal(30,0)"), denominator.cast("decimal(30,0)")
+    tenths = whole(n * F.lit(20 * scale) + d, d * F.lit(2))
+    return F.concat(whole(tenths, F.lit(10)).cast("string"), F.lit("."), (tenths % 10).cast("string"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tabulark.functions.text import strip_unicode_space
 from tabulark.schema import HIGH_INCOME, LOW_INCOME
 
 # Spellings that a stored boolean label can take once turned into text.
@@ -28,7 +29,7 @@ def normalize_label(value: Column, true_label: str = LOW_INCOME, false_label: st
     The value is cast to text and stripped; boolean and 0/1 spellings map to the two classes
     and any other text passes through unchanged.
     """
-    text = F.trim(value.cast("string"))
+    text = strip_unicode_space(value.cast("string"))
     return (
         F.when(text.isin(TRUE_SPELLINGS), F.lit(true_label))
         .when(text.isin(FALSE_SPELLINGS), F.lit(false_label))

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabulark.functions.randomness import fast_uniform, poisson_draw
+from tabulark.functions.randomness import poisson_weights
 from tabulark.operators import quantiles as Q
 
 BOX_PROBS = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -202,25 +202,21 @@ def bootstrap_mean_ci(
     Poisson bootstrap: every row gets an independent Poisson(1) weight in each replicate. The
     weights of the c rows sharing one value add up to a single Poisson(c) draw, so each replicate
     needs one draw per (group, value) rather than per row - the work is groups x distinct values
-    x replicates, independent of the row count. Draws are seeded hashes of (group, value,
-    replicate), so results do not depend on partitioning. Poisson draws run vectorised in Arrow
-    batches (exact inverse CDF for small counts, normal approximation for counts of 30 or more).
+    x replicates, independent of the row count. Each (group, value) has a generator of its own that
+    makes all its draws at once, so results do not depend on partitioning.
     """
     g = list(group_cols)
     vc = Q.value_counts(df, g, value)
     exact = vc.groupBy(*g).agg(
         F.sum(Q.COUNT).alias("rows"), (F.sum(F.col(Q.COUNT) * F.col(Q.VALUE)) / F.sum(Q.COUNT)).alias("mean")
     )
-    # The replicate rows number groups x distinct values x B, whatever the row count, so an
-    # explicit round-robin over the cores is cheap at any scale and keeps the draws parallel.
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    reps = vc.select("*", F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("_b")).repartition(cores)
-    key = [F.col(c).cast("string") for c in g] + [F.col(Q.VALUE), F.col("_b")]
-    u1 = fast_uniform(F.lit(seed), F.lit(1), *key)
-    u2 = fast_uniform(F.lit(seed), F.lit(2), *key)
-    reps = reps.withColumn("_w", poisson_draw(F.col(Q.COUNT), u1, u2))
+    key = F.xxhash64(F.lit(seed), *[F.col(c).cast("string") for c in g], F.col(Q.VALUE))
+    # One row for each group and value, whatever the number of records: dealt out so that all cores draw.
+    weights = vc.repartition(df.sparkSession.sparkContext.defaultParallelism).select(
+        *g, Q.VALUE, F.posexplode(poisson_weights(F.col(Q.COUNT), key, replicates)).alias("_b", "_w")
+    )
     means = (
-        reps.groupBy(*g, "_b")
+        weights.groupBy(*g, "_b")
         .agg(F.sum("_w").alias("_sw"), F.sum(F.col("_w") * F.col(Q.VALUE)).alias("_swx"))
         .where(F.col("_sw") > 0)
         .select(*g, (F.col("_swx") / F.col("_sw")).alias("_m"))

@@ -20,29 +20,19 @@ from tabulark.operators.quantiles import as_measure
 def corr_pairs(df: DataFrame, columns: Sequence[str], group_cols: Sequence[str] = (), upper_only: bool = True) -> DataFrame:
     """Pearson r for every pair of columns: (group..., col_a, col_b, r).
 
-    Each row is unpivoted into one (pair, x, y) entry per column pair and aggregated per pair,
-    so every pair costs three small aggregates, combined map-side. ``upper_only`` keeps pairs with
+    All pairs are aggregates of one grouping, combined map-side. ``upper_only`` keeps pairs with
     col_a before col_b in list order; otherwise all ordered pairs including the diagonal are
     returned, with r(a, b) = r(b, a) and a diagonal of 1 (null for a constant column).
     """
-    cols = list(columns)
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
-    entries = [
-        F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), as_measure(F.col(a)).alias("_x"), as_measure(F.col(b)).alias("_y"))
-        for a, b in pairs
-    ]
-    long = df.select(*group_cols, F.inline(F.array(*entries)))
-    r = pearson(F.col("_x"), F.col("_y"))
-    diagonal = F.when(F.var_pop("_x") > 0, F.lit(1.0))
-    out = long.groupBy(*group_cols, "col_a", "col_b").agg(
-        F.when(F.first(F.col("col_a") == F.col("col_b")), diagonal).otherwise(r).alias("r")
-    )
-    if upper_only:
-        return out.where(F.col("col_a") != F.col("col_b"))
-    mirrored = out.where(F.col("col_a") != F.col("col_b")).select(
-        *group_cols, F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "r"
-    )
-    return out.unionByName(mirrored)
+    measures = {c: as_measure(F.col(c)) for c in columns}
+    names = list(columns)
+    found = {(a, b): f"r{i}" for i, (a, b) in enumerate((a, b) for at, a in enumerate(names) for b in names[at + upper_only :])}
+    r = lambda a, b: F.when(F.var_pop(measures[a]) > 0, F.lit(1.0)) if a == b else pearson(measures[a], measures[b])
+    wide = df.groupBy(*group_cols).agg(*[r(a, b).alias(name) for (a, b), name in found.items()])
+    if not upper_only:
+        found |= {(b, a): name for (a, b), name in found.items()}
+    rows = [F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(name).alias("r")) for (a, b), name in found.items()]
+    return wide.select(*group_cols, F.inline(F.array(*rows)))
 
 
 def cohort_moments(df: DataFrame, measure: Column, in_cohort1: Column, group_cols: Sequence[str] = ()) -> DataFrame:
@@ -86,10 +76,10 @@ def welch_from_sums(sums: DataFrame, keep: Sequence[str]) -> DataFrame:
     moments = sums.select(
         *keep,
         F.col("n1"),
-        (F.col("s1_1") / F.col("n1")).alias("mean1"),
+        F.try_divide("s1_1", "n1").alias("mean1"),
         sample_variance_from_sums(F.col("n1"), F.col("s1_1"), F.col("s2_1")).alias("var1"),
         F.col("n2"),
-        (F.col("s1_2") / F.col("n2")).alias("mean2"),
+        F.try_divide("s1_2", "n2").alias("mean2"),
         sample_variance_from_sums(F.col("n2"), F.col("s1_2"), F.col("s2_2")).alias("var2"),
     )
     return welch_from_moments(moments, keep)

@@ -9,7 +9,8 @@ the map tasks before it reaches the shuffle.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from pyspark.sql import Column, DataFrame
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -98,15 +99,34 @@ def combination_groups(df: DataFrame, columns: Sequence[str], id_col: str | None
     return df.groupBy(*[F.col(f"`{c}`") for c in columns]).agg(*aggs).withColumn("_incomplete", any_null(columns))
 
 
+def audit_measures() -> dict[str, Column]:
+    """What the cleaning audit sums up over :func:`combination_groups`; sums are null without groups."""
+    copies, incomplete = F.col("_copies"), F.col("_incomplete")
+    return {
+        "source_rows": F.sum(copies),
+        "null_rows_removed": F.sum(F.when(incomplete, copies)),
+        "duplicates_removed": F.sum(F.when(~incomplete, copies - 1)),
+        "rows_kept": F.count_if(~incomplete),
+    }
+
+
 def audit_from_groups(groups: DataFrame) -> DataFrame:
     """The cleaning audit row from :func:`combination_groups`."""
-    c = F.col("_copies")
-    return groups.agg(
-        F.coalesce(F.sum(c), F.lit(0)).cast("long").alias("source_rows"),
-        F.coalesce(F.sum(F.when(F.col("_incomplete"), c)), F.lit(0)).cast("long").alias("null_rows_removed"),
-        F.coalesce(F.sum(F.when(~F.col("_incomplete"), c - 1)), F.lit(0)).cast("long").alias("duplicates_removed"),
-        F.count_if(~F.col("_incomplete")).cast("long").alias("rows_kept"),
-    ).select("*", F.lit(0).cast("long").alias("nulls_left"), F.lit(0).cast("long").alias("duplicates_left"))
+    sums = [F.coalesce(measure, F.lit(0)).cast("long").alias(name) for name, measure in audit_measures().items()]
+    return groups.agg(*sums).select("*", F.lit(0).cast("long").alias("nulls_left"), F.lit(0).cast("long").alias("duplicates_left"))
+
+
+def write_complete_groups(groups: DataFrame, columns: Sequence[Column], path: str) -> tuple[DataFrame, DataFrame]:
+    """Write ``columns`` of the complete :func:`combination_groups` to ``path``; return them and the audit row.
+
+    The audit is observed on all groups during the write, so the input is grouped once and never cached.
+    """
+    audit, measures = Observation("audit"), audit_measures()
+    watched = groups.observe(audit, *[measure.alias(name) for name, measure in measures.items()])
+    watched.where(~F.col("_incomplete")).select(*columns).write.mode("errorifexists").parquet(path)
+    spark, found = groups.sparkSession, audit.get
+    row = spark.range(1).select(*[F.lit(found[name] or 0).cast("long").alias(name) for name in measures])
+    return spark.read.parquet(path), row.withColumns({"nulls_left": F.lit(0).cast("long"), "duplicates_left": F.lit(0).cast("long")})
 
 
 def cleaning_audit(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -6,6 +6,8 @@ the timestamps and source_file never take part. Values compare exactly as stored
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from tabulark.schema import CENSUS_COLUMNS, HIGH_INCOME, NUMERIC_MEASURES, TEXT_
 from tabulark.session import run_dir, table_tag
 from tabulark.sources import sinks, tables
 
+log = logging.getLogger(__name__)
+
 _C15 = ", ".join(CENSUS_COLUMNS)
 _ANY_NULL_SQL = " OR ".join(f"{c} IS NULL" for c in CENSUS_COLUMNS)
 _NULL_COUNT_SQL = " + ".join(f"CAST({c} IS NULL AS INTEGER)" for c in CENSUS_COLUMNS)
@@ -147,17 +151,13 @@ def cleaned_records(spark: SparkSession, location: str) -> DataFrame:
 
 
 def clean_census_records_job(spark: SparkSession, location: str, output: str) -> tuple[DataFrame, DataFrame]:
-    """Clean the intake feed; write ``output``/rows (the cleaned table) and ``output``/audit.
+    """Clean the intake feed: write the cleaned table to ``output`` and return it with its audit row.
 
-    One grouping of the feed by the census columns drives both: it is persisted (one row per
-    combination), the complete combinations are written as the cleaned table and the audit row
-    is aggregated from the same groups. Both are returned as read back from the written tables.
+    One grouping of the feed by the census columns drives both: the audit is observed on the groups
+    as the complete ones among them are written.
     """
-    groups = QO.combination_groups(tables.census_records(spark, location), CENSUS_COLUMNS, "record_id").persist()
-    sinks.write_parquet(groups.where(~F.col("_incomplete")).select(*CENSUS_COLUMNS, "first_record_id"), f"{output}/rows")
-    sinks.write_parquet(QO.audit_from_groups(groups), f"{output}/audit")
-    groups.unpersist()
-    return spark.read.parquet(f"{output}/rows"), spark.read.parquet(f"{output}/audit")
+    groups = QO.combination_groups(tables.census_records(spark, location), CENSUS_COLUMNS, "record_id")
+    return QO.write_complete_groups(groups, [F.col(c) for c in (*CENSUS_COLUMNS, "first_record_id")], output)
 
 
 def clean_census_records(spark: SparkSession, location: str) -> DataFrame:
@@ -280,28 +280,21 @@ WHERE income NOT IN ('<=50K', '>50K') GROUP BY income
 
 
 def write_processed_census_job(spark: SparkSession, location: str, output: str) -> sinks.WriteReport:
-    """Encode, validate and write ``output``/processed; nothing is written there if a label is unknown.
+    """Encode, validate and write the cleaned records to ``output``; nothing is written if a label is unknown.
 
-    A refused run keeps its rows under ``output``/refused and the unknown labels with their
-    counts under ``output``/unknown_labels.
+    Unknown labels are looked for in the complete input rows, before anything is grouped;
+    :func:`unknown_income_labels` reports them with their counts.
     """
-    cleaned = cleaned_records(spark, location).persist()
-    encoded = cleaned.select(*CENSUS_COLUMNS[:-1], encode_label(F.col("income")).alias("income"))
-    unknown = QO.unknown_values(cleaned, "income", encode_label(F.col("income")))
-    report = sinks.write_validated(encoded, unknown, f"{output}/processed")
-    if not report.written:
-        sinks.write_parquet(encoded, f"{output}/refused")
-        sinks.write_parquet(unknown, f"{output}/unknown_labels")
-        report.rows = spark.read.parquet(f"{output}/refused")
-        report.problems = spark.read.parquet(f"{output}/unknown_labels")
-    cleaned.unpersist()
-    return report
+    label = encode_label(F.col("income"))
+    encoded = cleaned_records(spark, location).select(*CENSUS_COLUMNS[:-1], label.alias("income"))
+    complete = QO.drop_incomplete(tables.census_records(spark, location), CENSUS_COLUMNS)
+    return sinks.write_validated(encoded, complete.where(label.isNull()), output)
 
 
 def write_processed_census(spark: SparkSession, location: str) -> DataFrame:
     """Cleaned combinations with the boolean income; the table is written only when every label is known."""
-    output = run_dir(spark, "tables", table_tag(location), "census_processed")
-    report = write_processed_census_job(spark, location, output)
+    report = write_processed_census_job(spark, location, run_dir(spark, "tables", table_tag(location), "census_processed"))
+    log.info("processed table written: %s, rows: %s", report.written, report.row_count)
     return report.rows
 
 
@@ -341,28 +334,16 @@ FROM c
 def approx_distinct_values(spark: SparkSession, location: str, exact_below: int = 2000) -> DataFrame:
     """Distinct non-null values per column of the intake feed: HyperLogLog++, exact when small.
 
-    Pass 1 unpivots the rows to (column, value-as-text) and keeps one fixed-size sketch per
-    column (partial sketches are merged across partitions). Columns estimated below
-    ``exact_below`` are then counted exactly from their distinct (column, value) pairs, whose
-    number is bounded by that threshold; the other estimates are kept (1% standard error).
+    The first pass keeps one fixed-size sketch per column. Columns estimated below ``exact_below`` are
+    then counted exactly from the sets of their values, whose size is bounded by that estimate; the
+    other estimates are kept (1% standard error).
     """
     df = tables.census_records(spark, location)
-    cols = df.columns
-    pairs = F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("v")) for c in cols]))
-    long = df.select(pairs)
-    est = long.groupBy("column_name").agg(F.approx_count_distinct("v", 0.01).alias("distinct_values"))
-    small = [r["column_name"] for r in est.where(F.col("distinct_values") < exact_below).select("column_name").collect()]
-    if not small:
-        return est.select("column_name", F.col("distinct_values").cast("long"))
-    exact = (
-        long.where(F.col("column_name").isin(small) & F.col("v").isNotNull())
-        .distinct()
-        .groupBy("column_name")
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    out = est.join(exact, "column_name", "left")
-    value = F.when(F.col("column_name").isin(small), F.coalesce(F.col("_exact"), F.lit(0))).otherwise(F.col("distinct_values"))
-    return out.select("column_name", value.cast("long").alias("distinct_values"))
+    estimates = df.agg(*[F.approx_count_distinct(c, 0.01).alias(c) for c in df.columns]).first().asDict()
+    small = [c for c in df.columns if estimates[c] < exact_below]
+    exact = df.agg(F.lit(0).alias("_"), *[F.size(F.collect_set(c)).alias(c) for c in small])
+    counts = [F.struct(F.lit(c).alias("column_name"), (F.col(c) if c in small else F.lit(estimates[c])).cast("long").alias("distinct_values")) for c in df.columns]
+    return exact.select(F.inline(F.array(*counts)))
 
 
 def approx_kpi_by_country(spark: SparkSession, location: str) -> DataFrame:
@@ -370,6 +351,7 @@ def approx_kpi_by_country(spark: SparkSession, location: str) -> DataFrame:
 
     The counts are exact: a map-side combined count per country costs one scan of two columns,
     which is no more than any sampling estimate would read, and it is within every error bound.
+    The share is null for a country without labelled records.
     """
     df = tables.census_records(spark, location).where(F.col("native_country").isNotNull())
     labelled = is_known_label(F.col("income"))
@@ -378,7 +360,7 @@ def approx_kpi_by_country(spark: SparkSession, location: str) -> DataFrame:
         F.count_if(F.col("income") == F.lit(HIGH_INCOME)).alias("_high"),
         F.count_if(labelled).alias("_lab"),
     )
-    return out.select("native_country", "records", (100.0 * F.col("_high") / F.col("_lab")).alias("high_income_pct"))
+    return out.select("native_country", "records", F.try_divide(100.0 * F.col("_high"), F.col("_lab").cast("double")).alias("high_income_pct"))
 
 
 

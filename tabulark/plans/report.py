@@ -26,7 +26,7 @@ def kpi_report_lines(df: DataFrame) -> DataFrame:
     n = F.col("n")
     age = F.when(n > 0, exact_ratio_one_decimal(F.col("s_age"), n)).otherwise(na)
     hours = F.when(n > 0, exact_ratio_one_decimal(F.col("s_hours"), n)).otherwise(na)
-    share = F.when(n > 0, exact_ratio_one_decimal(F.col("high"), n, scale=100.0)).otherwise(F.lit("0.0"))
+    share = F.when(n > 0, exact_ratio_one_decimal(F.col("high"), n, scale=100)).otherwise(F.lit("0.0"))
     lines = F.array(
         F.lit("# KPI report"),
         F.concat(F.lit("- Records: "), thousands(n)),

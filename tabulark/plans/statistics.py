@@ -14,12 +14,10 @@ from tabulark.operators import inference, summary
 from tabulark.operators.distribution import bootstrap_mean_ci
 from tabulark.plans.common import clean_labelled
 from tabulark.plans.dashboard import SELECTION_PASSING_SQL, FACET_LISTS
-from tabulark.schema import NUMERIC_MEASURES
+from tabulark.schema import NUMERIC_MEASURES, SPLIT_SEED
 from tabulark.sources import tables
 
 BOOTSTRAP_REPLICATES = 1000
-# Seed of the bootstrap draws; any fixed value gives reproducible intervals.
-BOOTSTRAP_SEED = 1
 
 _LABEL_SQL = "CASE WHEN income THEN '<=50K' ELSE '>50K' END"
 _UNPIVOT_SQL = " UNION ALL ".join(
@@ -207,7 +205,7 @@ def welch_ttest_by_selection(spark: SparkSession, location: str) -> DataFrame:
 def age_ci_by_education(spark: SparkSession, location: str) -> DataFrame:
     """Mean age per education with a 95% percentile-bootstrap interval from 1000 resamples."""
     df = tables.census_clean(spark, location)
-    out = bootstrap_mean_ci(df, ["education"], "age", replicates=BOOTSTRAP_REPLICATES, level=0.95, seed=BOOTSTRAP_SEED)
+    out = bootstrap_mean_ci(df, ["education"], "age", replicates=BOOTSTRAP_REPLICATES, level=0.95, seed=SPLIT_SEED)
     return out.select("education", "rows", F.col("mean").alias("mean_age"), "ci_low", "ci_high")
 
 

@@ -9,6 +9,13 @@ def table_path(location: str, name: str) -> str:
     return f"{location.rstrip('/')}/{name}.parquet"
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path or URI of any storage that Spark reads is a folder."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return store.getFileStatus(target).isDirectory()
+
+
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     """Read one table. Filters and projections applied later reach the Parquet scan."""
     return spark.read.parquet(table_path(location, name))

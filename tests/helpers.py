@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["census_records", "census_lines", "census_clean", "model_scores", "facet_selections", "orders", "customer", "nation"]
+TABLES = ["census_records", "census_lines", "census_clean", "model_scores", "facet_selections", "census_interviews"]
 
 
 def data_root() -> str:

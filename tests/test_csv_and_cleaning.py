@@ -55,7 +55,7 @@ def test_kpis_and_report_after_parquet_round_trip(spark):
     with tempfile.TemporaryDirectory() as d:
         out = os.path.join(d, "ingest")
         res = ingest_census_lines(spark, lines_frame(spark, SMALL_CSV), out)
-        assert res.report.written and res.report.row_count == 8
+        assert res.written and res.rows.count() == 8
         clean = spark.read.parquet(os.path.join(out, "processed"))
         k = clean.agg(*summary.kpi_aggregates(F.col("age"), F.col("hours_per_week"), ~F.col("income"))).first()
         assert (k["rows"], k["mean_age"], k["mean_hours"], k["high_income_pct"]) == (8, 39.625, 41.875, 37.5)
@@ -129,8 +129,9 @@ def test_unknown_label_blocks_the_write(spark):
     with tempfile.TemporaryDirectory() as d:
         out = os.path.join(d, "ingest")
         res = ingest_census_lines(spark, lines_frame(spark, text), out)
-        assert not res.report.written
-        assert [tuple(r) for r in res.report.problems.collect()] == [(">50K.", 1)]
+        assert not res.written
+        assert not os.path.exists(os.path.join(out, "processed"))
+        assert [tuple(r) for r in res.unknown_labels.collect()] == [(">50K.", 1)]
         assert not os.path.exists(os.path.join(out, "processed"))
         assert res.rows.where(F.col("income").isNull()).count() == 1
 
