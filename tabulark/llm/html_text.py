@@ -139,6 +139,8 @@ def main_texts(pages: DataFrame) -> DataFrame:
     # Counted before they are shuffled, so a host with a third of all pages is a few rows; ties go to the first path.
     counted = votes.groupBy("host", "path").agg(F.count("*").alias("n"))
     winners = counted.groupBy("host").agg(F.min(F.struct(-F.col("n"), "path")).alias("won")).select("host", "won.path")
+    # Dealt out once more, or the join would use the grouping as it is and could not split a busy host's pages.
+    winners = winners.repartition("host", "path")
 
     schema = "page_id string, url string, text string, n_chars long"
 
