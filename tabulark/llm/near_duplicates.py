@@ -250,7 +250,8 @@ def near_duplicates(documents: DataFrame, folder: str, words: int = 5, percent:
     ).select("doc_id", "set.*")
     # Equal sets are one from here on: the smallest doc_id stands for them all.
     equal = found.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("first"))
-    found.join(equal, "set_key", "left").write.parquet(f"{folder}/documents")
+    # They are dealt out again for the join, so that it can split the copies of a text that is very common.
+    found.join(equal.repartition("set_key", "first"), "set_key", "left").write.parquet(f"{folder}/documents")
     members = spark.read.parquet(f"{folder}/documents")
     sets = members.where("doc_id = first")
 

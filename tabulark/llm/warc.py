@@ -52,8 +52,10 @@ def mark_revisits(pages: DataFrame, min_payload_bytes: int = 0) -> DataFrame:
         .agg(F.max("page_id").alias("original"), F.count("*").alias("copies"))
         .where("copies > 1")
         .drop("copies")
+        .repartition("sha1", "original")
     )
-    # Only the payloads' side can have a hot key, and that side of a left join is split when skewed.
+    # Only the payloads' side can have a hot key. It is split when skewed, as long as the other side is
+    # dealt out for the join alone and not as its grouping left it.
     marked = pages.join(originals.hint("shuffle_hash"), "sha1", "left")
     revisit = F.col("original").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("original"))
     return marked.select("page_id", "url", "html", "sha1", F.when(revisit, F.col("original")).alias("refers_to"))
