@@ -21,25 +21,6 @@ CENSUS_COLUMNS = [
     "income",
 ]
 
-# The same fields as they are named in the raw headerless files.
-RAW_FIELD_NAMES = [
-    "age",
-    "workclass",
-    "fnlwgt",
-    "education",
-    "education-num",
-    "marital-status",
-    "occupation",
-    "relationship",
-    "race",
-    "sex",
-    "capital-gain",
-    "capital-loss",
-    "hours-per-week",
-    "native-country",
-    "income",
-]
-
 # Integer fields, in list order; these are also the numeric measures of the statistics jobs.
 INTEGER_COLUMNS = ["age", "fnlwgt", "education_num", "capital_gain", "capital_loss", "hours_per_week"]
 NUMERIC_MEASURES = INTEGER_COLUMNS
