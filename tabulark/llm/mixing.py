@@ -85,7 +85,7 @@ def mix_sources(
     starts = rows.groupBy("stream", "range").agg(F.sum("size").alias("chars")).select(
         "stream", "range", F.coalesce(F.sum("chars").over(before), F.lit(0)).alias("start")
     )
-    earlier = Window.partitionBy("stream", "range").orderBy("order").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("stream", "range").orderBy("order", "size").rowsBetween(Window.unboundedPreceding, -1)
     placed = (
         rows.withColumn("earlier", F.coalesce(F.sum("size").over(earlier), F.lit(0)))
         .join(starts, ["stream", "range"])
