@@ -156,7 +156,11 @@ def kde_curves(df: DataFrame, columns: Sequence[str], points: int = 200, bins: i
     the curve on the scale of a ``bins``-bin histogram. Columns with n < 2 or s = 0 get no rows.
     Work is distinct values x grid points, independent of the row count.
     """
-    vc = Q.unpivot_value_counts(df, columns)
+    return kde_curves_from_counts(Q.unpivot_value_counts(df, columns), points, bins)
+
+
+def kde_curves_from_counts(vc: DataFrame, points: int = 200, bins: int = 30) -> DataFrame:
+    """The curves of :func:`kde_curves` from value counts (column_name, _value, _count)."""
     c, v = F.col(Q.COUNT), F.col(Q.VALUE)
     stats = Q.group_stats(vc, ["column_name"]).select(
         "column_name", "_n", (F.col("_sum") / F.col(Q.N)).alias("_mean"), F.col("_lo").alias("_min"), F.col("_hi").alias("_max")
@@ -205,14 +209,20 @@ def bootstrap_mean_ci(
     x replicates, independent of the row count. Each (group, value) has a generator of its own that
     makes all its draws at once, so results do not depend on partitioning.
     """
+    return bootstrap_mean_ci_from_counts(Q.value_counts(df, group_cols, value), group_cols, replicates, level, seed)
+
+
+def bootstrap_mean_ci_from_counts(
+    vc: DataFrame, group_cols: Sequence[str], replicates: int = 1000, level: float = 0.95, seed: int = 42
+) -> DataFrame:
+    """The intervals of :func:`bootstrap_mean_ci` from value counts (group..., _value, _count)."""
     g = list(group_cols)
-    vc = Q.value_counts(df, g, value)
     exact = vc.groupBy(*g).agg(
         F.sum(Q.COUNT).alias("rows"), (F.sum(F.col(Q.COUNT) * F.col(Q.VALUE)) / F.sum(Q.COUNT)).alias("mean")
     )
     key = F.xxhash64(F.lit(seed), *[F.col(c).cast("string") for c in g], F.col(Q.VALUE))
     # One row for each group and value, whatever the number of records: dealt out so that all cores draw.
-    weights = vc.repartition(df.sparkSession.sparkContext.defaultParallelism).select(
+    weights = vc.repartition(vc.sparkSession.sparkContext.defaultParallelism).select(
         *g, Q.VALUE, F.posexplode(poisson_weights(F.col(Q.COUNT), key, replicates)).alias("_b", "_w")
     )
     means = (

@@ -33,39 +33,48 @@ def as_measure(value: Column) -> Column:
     return F.when(~F.isnan(x), x)
 
 
-def value_counts(df: DataFrame, group_cols: Sequence[str], value: Column | str) -> DataFrame:
-    """(group..., _value, _count) over non-null values."""
+def value_counts(df: DataFrame, group_cols: Sequence[str], value: Column | str, rows: str | None = None) -> DataFrame:
+    """(group..., _value, _count) over non-null values.
+
+    Where rows of ``df`` already stand for several records each, column ``rows`` says for how many.
+    """
     v = F.col(value) if isinstance(value, str) else value
     return (
-        df.select(*group_cols, as_measure(v).alias(VALUE))
+        df.select(*group_cols, as_measure(v).alias(VALUE), _records(rows))
         .where(F.col(VALUE).isNotNull())
         .groupBy(*group_cols, VALUE)
-        .agg(F.count(F.lit(1)).alias(COUNT))
+        .agg(F.sum(COUNT).alias(COUNT))
     )
 
 
+def _records(rows: str | None) -> Column:
+    return (F.col(rows) if rows else F.lit(1)).cast("long").alias(COUNT)
+
+
 def unpivot_value_counts(
     df: DataFrame,
     columns: Sequence[str],
     group_cols: Sequence[str] = (),
     name_col: str = "column_name",
     keep_nulls: bool = False,
+    rows: str | None = None,
 ) -> DataFrame:
     """Value counts of several columns at once: (group..., column_name, _value, _count).
 
     One scan; each row is split into one (column, value) pair per column and combined map-side.
+    ``rows`` is as in :func:`value_counts`.
     With ``keep_nulls`` the nulls of each column are counted too, under a null ``_value``.
     """
     pairs = F.inline(
         F.array(*[F.struct(F.lit(c).alias(name_col), as_measure(F.col(c)).alias(VALUE)) for c in columns])
     )
-    long = df.select(*group_cols, pairs)
+    long = df.select(*group_cols, pairs, _records(rows))
     if not keep_nulls:
         long = long.where(F.col(VALUE).isNotNull())
     return (
         long
         .groupBy(*group_cols, name_col, VALUE)
-        .agg(F.count(F.lit(1)).alias(COUNT))
+        .agg(F.sum(COUNT).alias(COUNT))
     )
 
 

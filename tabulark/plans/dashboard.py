@@ -5,6 +5,8 @@ income in census_clean is boolean with true meaning ``<=50K``; the high-income c
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,9 +14,16 @@ from tabulark.functions.labels import decode_label
 from tabulark.operators import facets as FC
 from tabulark.operators import sampling, summary
 from tabulark.operators import quantiles as Q
-from tabulark.operators.distribution import box_stats, box_stats_from_counts, histogram, histogram_from_counts
+from tabulark.operators.distribution import (
+    bootstrap_mean_ci_from_counts,
+    box_stats_from_counts,
+    histogram_from_counts,
+    kde_curves_from_counts,
+)
+from tabulark.operators.inference import corr_pairs
 from tabulark.plans.common import clean_labelled, default_selection_id
-from tabulark.schema import HIGH_INCOME, LOW_INCOME
+from tabulark.schema import HIGH_INCOME, LOW_INCOME, NUMERIC_MEASURES
+from tabulark.session import run_dir
 from tabulark.sources import tables
 
 SCATTER_CAP = 3000
@@ -320,11 +329,27 @@ SELECT record_id, CASE WHEN income THEN '<=50K' WHEN NOT income THEN '>50K' END
 def dashboard_refresh(spark: SparkSession, location: str, selection_id: int | None = None) -> DataFrame:
     """Everything the dashboard shows for one selection, as one long table.
 
-    Rows are (chart, key_a, key_b, metric, value): the four KPIs, mean hours by occupation and
-    income, counts by sex and income, box statistics of hours by income, mean age by education
-    and 30-bin histograms of age and hours, all over the records passing the selection.
+    Rows are (chart, key_a, key_b, metric, value), all over the records passing the selection: the
+    four KPIs, mean hours by occupation and income, counts by sex and income, box statistics of hours
+    by income and of age by education and income, mean age by education with its confidence
+    interval, 30-bin histograms and density curves of age and hours, the number of records at each
+    point of age and hours, the correlation matrix and the sample for the scatter plot.
+
+    Most charts come from one grouping of the records by the few columns that they show, which is
+    small however many records there are and is written once for all of them. Only the correlations
+    and the sample read the records again.
     """
     passing = facet_filter(spark, location, selection_id).withColumn("income_label", decode_label(F.col("income")))
+    columns = ["age", "hours_per_week"]
+    grouped = passing.groupBy("education", "occupation", "sex", "income", "income_label", *columns).agg(F.count(F.lit(1)).alias("records"))
+    folder = run_dir(spark, "dashboard")
+    grouped.write.parquet(f"{folder}/cells")
+    cells = spark.read.parquet(f"{folder}/cells")
+    rows = F.sum("records").alias("rows")
+
+    def mean(column: str):
+        measure = F.col(column)
+        return F.sum(measure * F.col("records")) / F.sum(F.when(measure.isNotNull(), F.col("records")))
 
     def long(df: DataFrame, chart: str, key_a, key_b, metrics: list[str]) -> DataFrame:
         entries = [F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in metrics]
@@ -332,24 +357,41 @@ def dashboard_refresh(spark: SparkSession, location: str, selection_id: int | No
         b = F.col(key_b).cast("string") if key_b else F.lit(None).cast("string")
         return df.select(F.lit(chart).alias("chart"), a.alias("key_a"), b.alias("key_b"), F.inline(F.array(*entries)))
 
-    kpis = passing.agg(*summary.kpi_aggregates(F.col("age"), F.col("hours_per_week"), ~F.col("income")))
-    hours = summary.group_mean(passing, ["occupation", "income_label"], "hours_per_week", "mean_hours")
-    counts = passing.groupBy("sex", "income_label").agg(F.count(F.lit(1)).alias("rows"))
-    boxes = box_stats(passing, ["income_label"], "hours_per_week")
-    ages = summary.group_mean(passing, ["education"], "age", "mean_age")
-    hist = histogram(passing, ["age", "hours_per_week"], bins=30)
+    high = F.sum(F.when(~F.col("income"), F.col("records")))
+    kpis = cells.agg(
+        F.coalesce(F.sum("records"), F.lit(0)).alias("rows"),
+        mean("age").alias("mean_age"),
+        mean("hours_per_week").alias("mean_hours"),
+        F.coalesce(100.0 * high / F.sum("records"), F.lit(0.0)).alias("high_income_pct"),
+    )
+    hours = cells.dropna(subset=["occupation", "income_label"]).groupBy("occupation", "income_label").agg(rows, mean("hours_per_week").alias("mean_hours"))
+    counts = cells.groupBy("sex", "income_label").agg(rows)
+    ages = cells.dropna(subset=["education"]).groupBy("education").agg(rows, mean("age").alias("mean_age"))
+    points = cells.groupBy(*columns).agg(rows, F.coalesce(high, F.lit(0)).alias("high_rows"))
+    hours_boxes = box_stats_from_counts(Q.value_counts(cells, ["income_label"], "hours_per_week", "records"), ["income_label"])
+    by_education = ["education", "income_label"]
+    age_boxes = box_stats_from_counts(Q.value_counts(cells, by_education, "age", "records"), by_education, method="hazen")
+    intervals = bootstrap_mean_ci_from_counts(Q.value_counts(cells, ["education"], "age", "records"), ["education"])
+    values = Q.unpivot_value_counts(cells, columns, rows="records")
+    correlations = corr_pairs(passing, NUMERIC_MEASURES, upper_only=False)
+    sample = sampling.capped_sample(passing, SCATTER_CAP, seed=42)
+
+    box = ["rows", "q1", "median", "q3", "whisker_low", "whisker_high", "outliers"]
     parts = [
         long(kpis, "kpi", None, None, ["rows", "mean_age", "mean_hours", "high_income_pct"]),
         long(hours, "hours_by_occupation_income", "occupation", "income_label", ["rows", "mean_hours"]),
         long(counts, "sex_income_counts", "sex", "income_label", ["rows"]),
-        long(boxes, "box_hours_by_income", "income_label", None, ["rows", "q1", "median", "q3", "whisker_low", "whisker_high", "outliers"]),
+        long(hours_boxes, "box_hours_by_income", "income_label", None, box),
+        long(age_boxes, "box_age_by_education_income", "education", "income_label", box),
         long(ages, "age_by_education", "education", None, ["rows", "mean_age"]),
-        long(hist, "histogram", "column_name", "bin", ["bin_low", "bin_high", "rows"]),
+        long(intervals, "age_interval_by_education", "education", None, ["ci_low", "ci_high"]),
+        long(histogram_from_counts(values, [], bins=30), "histogram", "column_name", "bin", ["bin_low", "bin_high", "rows"]),
+        long(kde_curves_from_counts(values), "density_curve", "column_name", "point", ["x", "density", "count_scaled"]),
+        long(points, "point_density", "age", "hours_per_week", ["rows", "high_rows"]),
+        long(correlations, "correlation", "col_a", "col_b", ["r"]),
+        long(sample, "scatter_sample", "record_id", "income_label", ["age", "hours_per_week", "education_num"]),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return functools.reduce(DataFrame.unionByName, parts)
 
 
 def box_stats_hours_by_income_by_selection(spark: SparkSession, location: str) -> DataFrame:

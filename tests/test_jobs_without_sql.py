@@ -8,7 +8,9 @@ import unicodedata
 import pytest
 from pyspark.sql import functions as F
 
+from tabulark.functions.labels import decode_label
 from tabulark.functions.text import strip_unicode_space
+from tabulark.operators import distribution, inference, sampling, summary
 from tabulark.plans import dashboard, modeling, quality, statistics
 from tabulark.schema import CENSUS_COLUMNS, NUMERIC_MEASURES, TEXT_COLUMNS
 from tabulark.sources import tables
@@ -68,12 +70,46 @@ def test_normalize_text_fields_strips_unicode_space(spark, sf01):
         assert all(s is None or not s or not unicodedata.category(s[0]).startswith("Z") for s in merged[c])
 
 
-def test_dashboard_refresh_agrees_with_its_parts(spark, sf001):
-    out = dashboard.dashboard_refresh(spark, sf001).toPandas()
-    rows = out[(out.chart == "kpi") & (out.metric == "rows")].value.iloc[0]
-    assert rows == dashboard.facet_filter(spark, sf001).count()
-    hist = out[(out.chart == "histogram") & (out.metric == "rows")]
-    assert hist.groupby("key_a").value.sum().tolist() == [rows, rows]
+def test_dashboard_refresh_agrees_with_each_chart_over_the_filtered_records(spark, sf001):
+    shown = {}
+    for row in dashboard.dashboard_refresh(spark, sf001).collect():
+        shown.setdefault(row.chart, {})[row.key_a, row.key_b, row.metric] = row.value
+    passing = dashboard.facet_filter(spark, sf001).withColumn("income_label", decode_label(F.col("income"))).persist()
+    kpis = passing.agg(*summary.kpi_aggregates(F.col("age"), F.col("hours_per_week"), ~F.col("income")))
+    columns = ["age", "hours_per_week"]
+    expected = {
+        "kpi": (kpis, []),
+        "hours_by_occupation_income": (
+            summary.group_mean(passing, ["occupation", "income_label"], "hours_per_week", "mean_hours"), ["occupation", "income_label"],
+        ),
+        "sex_income_counts": (passing.groupBy("sex", "income_label").agg(F.count("*").alias("rows")), ["sex", "income_label"]),
+        "box_hours_by_income": (distribution.box_stats(passing, ["income_label"], "hours_per_week"), ["income_label"]),
+        "box_age_by_education_income": (
+            distribution.box_stats(passing, ["education", "income_label"], "age", "hazen"), ["education", "income_label"],
+        ),
+        "age_by_education": (summary.group_mean(passing, ["education"], "age", "mean_age"), ["education"]),
+        "age_interval_by_education": (
+            distribution.bootstrap_mean_ci(passing, ["education"], "age").select("education", "ci_low", "ci_high"), ["education"],
+        ),
+        "histogram": (distribution.histogram(passing, columns), ["column_name", "bin"]),
+        "density_curve": (distribution.kde_curves(passing, columns), ["column_name", "point"]),
+        "point_density": (
+            passing.groupBy(*columns).agg(F.count("*").alias("rows"), F.count_if(~F.col("income")).alias("high_rows")), columns,
+        ),
+        "correlation": (inference.corr_pairs(passing, NUMERIC_MEASURES, upper_only=False), ["col_a", "col_b"]),
+        "scatter_sample": (
+            sampling.capped_sample(passing, 3000, seed=42).select("record_id", "income_label", *columns, "education_num"),
+            ["record_id", "income_label"],
+        ),
+    }
+    assert shown.keys() == expected.keys()
+    for chart, (frame, keys) in expected.items():
+        want = {}
+        for row in frame.collect():
+            key = [None if row[name] is None else str(row[name]) for name in keys] + [None] * (2 - len(keys))
+            want |= {(*key, name): row[name] for name in frame.columns if name not in keys}
+        assert want and shown[chart] == pytest.approx(want, rel=1e-9), chart
+    passing.unpersist()
 
 
 def test_validation_curve_and_feature_importance(spark, sf001):
