@@ -41,7 +41,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The training sequence and the offset of every piece of every document."""
+    """The training sequences with their token ids and the documents these come from."""
     return pack(docs, run_dir(spark, "packed_sequences"), vocabulary_path())
 
 

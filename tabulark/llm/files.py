@@ -25,3 +25,10 @@ def publish(folder: str, name: str, content: bytes) -> str:
             store.delete_file(unfinished)
         raise
     return f"{folder}/{name}"
+
+
+def fetch(folder: str, name: str) -> bytes:
+    """The content of ``folder/name`` as :func:`publish` has written it."""
+    store, base = fs.FileSystem.from_uri(folder)
+    with store.open_input_stream(f"{base}/{name}") as content:
+        return content.read()

@@ -2,12 +2,15 @@
 
 Which documents share a sequence depends on their lengths alone, and there are no more lengths than
 a sequence has places. So the plan is made from the count of each length, however many documents
-there are, and then every document looks up its place by its rank among those of its length.
+there are, and then every document looks up its place by its rank among those of its length. Its ids
+move there in one shuffle, and the filled sequences are written.
 """
 
 from __future__ import annotations
 
 import bisect
+import functools
+import io
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -15,14 +18,21 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tabulark.llm.files import fetch, publish
 from tabulark.llm.tokens import encoder, pieces, vocabulary_path
 from tabulark.session import run_dir
 from tabulark.sources.tables import read_table
 
-PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
+#: Ids of a piece are little-endian unsigned 16-bit numbers, those of a sequence a list that any reader takes.
+PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary, task int, nth long"
+SEQUENCE_SCHEMA = (
+    "sequence_id long, ids array<int>, pieces array<struct<doc_id: long, piece: int, start: long, length: long, offset: long>>"
+)
 
 
 class Slot(NamedTuple):
@@ -111,77 +121,145 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> list[Slot]:
 def token_pieces(documents: DataFrame, vocabulary: str, longest: int, end_id: int = 0) -> DataFrame:
     """Token ids of each text (null: none) and the closing ``end_id``, cut into pieces of at most ``longest``.
 
-    One row a piece, with the place of its first id in the document, its length and its ids' CRC-32.
-    Only longer documents are cut, and only their first piece may then be shorter than ``longest``.
+    One row a piece, with the place of its first id in the document, its length and its ids. Only
+    longer documents are cut, and only their first piece may then be shorter than ``longest``. A task
+    numbers its pieces of each length from 0 as ``nth``.
     """
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode_text, end = encoder(vocabulary).ids, np.uint32(end_id).tobytes()
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode_text, task, seen = encoder(vocabulary).ids, TaskContext.get().partitionId(), [0] * (longest + 1)
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = memoryview(encode_text(text or "") + end)
-                for piece, (start, length) in enumerate(pieces(len(ids) // 4, longest)):
-                    rows.append((doc_id, piece, start, length, zlib.crc32(ids[4 * start : 4 * (start + length)])))
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
-
-    texts = documents.select(F.col("doc_id").cast("string").alias("doc_id"), "text")
-    return texts.mapInPandas(encode, PIECE_SCHEMA.replace("doc_id long", "doc_id string")).withColumn(
-        "doc_id", F.col("doc_id").cast("long")
-    )
-
-
-def rank_in_length(rows: DataFrame, ranges: int) -> DataFrame:
-    """Add ``rank``, numbering the rows of each length from 0 without gaps.
-
-    Lengths may hold most of the rows, so each is dealt into ``ranges`` parts; rows are numbered
-    within a part and continue from the counts of the parts before it.
+            owners, rows = [], []
+            for at, text in enumerate(batch.column("text")):
+                ids = np.append(np.frombuffer(encode_text(text.as_py() or ""), "<u4"), end_id).astype("<u2")
+                for piece, (start, length) in enumerate(pieces(len(ids), longest)):
+                    owners.append(at)
+                    rows.append((piece, start, length, ids[start : start + length].tobytes(), task, seen[length]))
+                    seen[length] += 1
+            kinds = (pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.int64())
+            columns = [pa.array(values, kind) for values, kind in zip(zip(*rows, strict=True) if rows else [()] * 6, kinds, strict=True)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(pa.array(owners, pa.int64())), *columns],
+                names=["doc_id", "piece", "start", "length", "ids", "task", "nth"],
+            )
+
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(encode, PIECE_SCHEMA)
+
+
+def write_first_ranks(found: DataFrame, folder: str, capacity: int) -> None:
+    """For each task that made pieces, a file with the rank of its first piece of every length.
+
+    So a piece finds its rank among all of its length where it is read, and its ids need not move for it.
     """
-    rows = rows.withColumn("part", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(ranges)).cast("int"))
-    before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    firsts = rows.groupBy("length", "part").agg(F.count("*").alias("n")).select(
-        "length", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first")
-    )
-    within = F.row_number().over(Window.partitionBy("length", "part").orderBy("doc_id", "piece")) - 1
-    return rows.withColumn("within", within).join(firsts, ["length", "part"]).select(
-        *[name for name in rows.columns if name != "part"], (F.col("first") + F.col("within")).alias("rank")
+    before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = found.groupBy("length", "task").agg(F.count("*").alias("n")).select(
+        "length", "task", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first")
     )
 
+    def write(own: pd.DataFrame) -> pd.DataFrame:
+        ranks, content = np.zeros(capacity + 1, np.int64), io.BytesIO()
+        ranks[own["length"]] = own["first"]
+        np.save(content, ranks)
+        publish(folder, f"{own['task'].iloc[0]}.npy", content.getvalue())
+        return own[["task"]].head(1)
 
-def place_pieces(ranked: DataFrame, slots: list[Slot]) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to pieces by their length and rank."""
-    if not slots:
-        return ranked.withColumns({"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long")}).drop("rank")
-    table = np.array(sorted(slots), dtype=np.int64)
-    key = (table[:, 0] << 44) + table[:, 1]
+    firsts.groupBy("task").applyInPandas(write, "task int").count()
 
-    @F.pandas_udf("struct<sequence_id: long, offset: long>")
-    def find(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
-        length, rank = length.to_numpy(np.int64), rank.to_numpy(np.int64)
-        _, first_rank, first_sequence, offset, copies = table[np.searchsorted(key, (length << 44) + rank, "right") - 1].T
-        along, nth = np.divmod(rank - first_rank, copies)
-        return pd.DataFrame({"sequence_id": first_sequence + along, "offset": offset + nth * length})
-
-    return ranked.withColumn("place", find("length", "rank")).select(
-        *[name for name in ranked.columns if name != "rank"], "place.sequence_id", "place.offset"
-    )
 
+@functools.lru_cache(maxsize=256)
+def _first_ranks(folder: str, task: int) -> np.ndarray:
+    return np.load(io.BytesIO(fetch(folder, f"{task}.npy")))
 
-def pack(documents: DataFrame, folder: str, vocabulary: str, capacity: int = 2048, end_id: int = 0, ranges: int = 256) -> DataFrame:
+
+def find_places(slots: list[Slot], length: np.ndarray, rank: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sequence and the offset of pieces by their length and their rank in it."""
+    table = np.array(sorted(slots), dtype=np.int64).reshape(-1, len(Slot._fields))
+    key = (table[:, 0] << 44) + table[:, 1]
+    _, first_rank, first_sequence, offset, copies = table[np.searchsorted(key, (length << 44) + rank, "right") - 1].T
+    along, nth = np.divmod(rank - first_rank, copies)
+    return first_sequence + along, offset + nth * length
+
+
+def join_pieces(placed: pa.Table) -> pa.RecordBatch:
+    """The sequences that pieces make up, which come in the order of ``sequence_id`` and ``offset``."""
+    column = lambda name: pa.concat_arrays(placed.column(name).chunks)
+    sequence = column("sequence_id").to_numpy()
+    firsts = np.flatnonzero(np.diff(sequence, prepend=-1))
+    bounds = np.append(firsts, len(sequence))
+    ids = np.frombuffer(b"".join(column("ids").to_pylist()), "<u2").astype(np.int32)
+    ends = np.concatenate([[0], np.cumsum(column("length").to_numpy())])[bounds]
+    names = ["doc_id", "piece", "start", "length", "offset"]
+    held = pa.StructArray.from_arrays([column(name) for name in names], names)
+    lists = [pa.ListArray.from_arrays(pa.array(at, pa.int32()), values) for at, values in ((ends, pa.array(ids)), (bounds, held))]
+    return pa.RecordBatch.from_arrays([pa.array(sequence[firsts]), *lists], names=["sequence_id", "ids", "pieces"])
+
+
+def _join_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """:func:`join_pieces` for a stream; the last sequence of a batch may go on in the next."""
+    rest: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        table = pa.Table.from_batches([*rest, batch])
+        sequence = table.column("sequence_id").to_numpy()
+        whole = int(np.searchsorted(sequence, sequence[-1]))
+        if whole:
+            yield join_pieces(table.slice(0, whole))
+        rest = table.slice(whole).to_batches()
+    if rest:
+        yield join_pieces(pa.Table.from_batches(rest))
+
+
+def pack(documents: DataFrame, folder: str, vocabulary: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
     """Pack all documents (doc_id, text) into sequences of at most ``capacity`` tokens.
 
-    One row a piece (see :func:`token_pieces`), with the ``sequence_id`` it goes to and its ``offset``
-    there; the pieces of a sequence follow each other from 0 without gaps. Empty and null texts are a
-    piece of one token. Rows that repeat a doc_id are packed each on its own; a null doc_id stays null.
-    The pieces are written to ``folder``, which all executors share, so that texts are encoded once.
+    One row a sequence: its ``ids``, and the ``pieces`` they come from (see :func:`token_pieces`), which
+    follow each other from ``offset`` 0 without gaps. Empty and null texts are a piece of one token.
+    Rows that repeat a doc_id are packed each on its own; a null doc_id stays null. ``folder``, which
+    all executors share, takes the sequences as the table ``sequences``, and the pieces before them so
+    that texts are encoded once.
     """
     spark = documents.sparkSession
-    token_pieces(documents, vocabulary, capacity, end_id).write.parquet(f"{folder}/pieces")
+    token_pieces(documents, vocabulary, capacity, end_id).write.option("compression", "zstd").parquet(f"{folder}/pieces")
     found = spark.read.parquet(f"{folder}/pieces")
     counts = {row["length"]: row["count"] for row in found.groupBy("length").count().collect()}  # capacity rows at most
-    return place_pieces(rank_in_length(found, ranges), plan_sequences(counts, capacity))
+    slots = plan_sequences(counts, capacity)
+    write_first_ranks(found, f"{folder}/first_ranks", capacity)
+
+    @F.pandas_udf("struct<sequence_id: long, offset: long>")
+    def place(task: pd.Series, length: pd.Series, nth: pd.Series) -> pd.DataFrame:
+        length, rank = length.to_numpy(np.int64), nth.to_numpy(np.int64).copy()
+        for own in task.unique():
+            of_task = (task == own).to_numpy()
+            rank[of_task] += _first_ranks(f"{folder}/first_ranks", int(own))[length[of_task]]
+        return pd.DataFrame(dict(zip(("sequence_id", "offset"), find_places(slots, length, rank), strict=True)))
+
+    placed = found.withColumn("place", place("task", "length", "nth")).select(
+        "doc_id", "piece", "start", "length", "ids", "place.sequence_id", "place.offset"
+    )
+    ordered = placed.repartition("sequence_id").sortWithinPartitions("sequence_id", "offset")
+    ordered.mapInArrow(_join_batches, SEQUENCE_SCHEMA).write.option("compression", "zstd").parquet(f"{folder}/sequences")
+    return spark.read.parquet(f"{folder}/sequences")
+
+
+def piece_digests(sequences: DataFrame) -> DataFrame:
+    """Where each piece lies in packed sequences, with the CRC-32 of its ids there as 32-bit numbers."""
+
+    @F.pandas_udf("array<long>")
+    def digests(ids: pd.Series, lengths: pd.Series) -> pd.Series:
+        def of(own: np.ndarray, parts: np.ndarray) -> list[int]:
+            return [zlib.crc32(part.tobytes()) for part in np.split(own.astype("<u4"), np.cumsum(parts)[:-1])]
+
+        return pd.Series([of(*row) for row in zip(ids, lengths, strict=True)], dtype=object)
+
+    rows = sequences.select("sequence_id", F.explode(F.arrays_zip("pieces", digests("ids", "pieces.length").alias("crc"))).alias("at"))
+    piece = F.col("at.pieces")
+    return rows.select(
+        *[piece[name].alias(name) for name in ("doc_id", "piece", "start", "length")],
+        F.col("at.crc").alias("ids_crc32"), "sequence_id", piece["offset"].alias("offset"),
+    )
 
 
 def pack_documents(spark: SparkSession, location: str) -> DataFrame:
-    """Place every document's tokens in training sequences of 2048 tokens."""
-    return pack(read_table(spark, location, "documents"), run_dir(spark, "packed_sequences"), vocabulary_path())
+    """Write every document's tokens as training sequences of 2048 tokens and list where each piece went."""
+    return piece_digests(pack(read_table(spark, location, "documents"), run_dir(spark, "packed_sequences"), vocabulary_path()))

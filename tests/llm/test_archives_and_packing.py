@@ -72,7 +72,8 @@ def test_plans_are_gapless_and_tight(seed):
 
 
 def test_packed_documents_are_whole(spark, texts, tmp_path):
-    found = packing.pack(texts, str(tmp_path), vocabulary_path(), capacity=512).toPandas()
+    sequences = packing.pack(texts, str(tmp_path), vocabulary_path(), capacity=512)
+    found = packing.piece_digests(sequences).toPandas()
     sizes = Counter()
     for row in texts.collect():
         sizes[row.doc_id] += len(encoder(vocabulary_path()).ids(row.text or "")) // 4 + 1
@@ -80,6 +81,16 @@ def test_packed_documents_are_whole(spark, texts, tmp_path):
     for _, sequence in found.sort_values("offset").groupby("sequence_id"):
         assert sequence["offset"].tolist() == [0, *sequence["length"].cumsum()][:-1] and sequence["length"].sum() <= 512
     assert found[found["doc_id"] == 4].sort_values("piece")["length"].tolist()[1:] == [512] * (len(found[found["doc_id"] == 4]) - 1)
+    read = defaultdict(list)
+    for sequence in sequences.collect():
+        assert len(sequence.ids) == sum(p.length for p in sequence.pieces)
+        for p in sequence.pieces:
+            read[p.doc_id].append((p.start, sequence.ids[p.offset : p.offset + p.length]))
+    for row in texts.where("doc_id <> 3").collect():
+        ids = [one for _, part in sorted(read[row.doc_id]) for one in part]
+        assert ids == [*np.frombuffer(encoder(vocabulary_path()).ids(row.text or ""), "<u4").tolist(), 0]
+        crcs = found[found["doc_id"] == row.doc_id].sort_values("piece")
+        assert crcs["ids_crc32"].tolist() == [zlib.crc32(np.array(part, "<u4").tobytes()) for _, part in sorted(read[row.doc_id])]
 
 
 def test_shards_hold_every_document(spark, texts, tmp_path):
