@@ -20,10 +20,11 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
-#: What people write before a credential, and the value after it up to a blank, quote or closing mark.
+#: What people write before a credential, also at the end of a longer name, and the whole value after it
+#: up to a blank, quote or closing mark.
 CONTEXT = re.compile(
-    r"""\b(?:pass(?:word|wd|phrase|code)?|pwd|credentials?|secret|(?:auth|access)[_-]?(?:token|key)|api[_-]?key|private[_-]?key|token)"""
-    r"""["']?\x20*(?:[:=]|\x20is\x20)\x20*["']?([^\s"'<>,;()]{6,256})""",
+    r"""(?:pass(?:word|wd|phrase|code)?|pwd|credentials?|secret(?:[_-]?key)?|(?:auth|access)[_-]?(?:token|key)|api[_-]?key|private[_-]?key|token)"""
+    r"""["']?\x20*(?:[:=]|\x20is\x20)\x20*["']?([^\s"'<>,;()]{6,})""",
     re.IGNORECASE | re.ASCII,
 )
 
@@ -61,13 +62,14 @@ def _brute_force(character: str) -> float:
 
 
 @functools.lru_cache(maxsize=4096)
-def guess_cost(value: str) -> float:
+def guess_cost(value: str, enough: float = math.inf) -> float:
     """log10 of the guesses that find ``value`` if it is put together in the cheapest way.
 
     Parts can be a known word (its rank, more with capitals or digits for letters), a date, a repeat
     of the part before, a walk along the keyboard, or single characters by brute force. ``cost[end]``
     is the cheapest way to make the first ``end`` characters; each further part costs a factor of 2
-    for the order of parts. Work grows with the length times the longest part of 64 characters.
+    for the order of parts. Work grows with the length times the longest part of 64 characters, and
+    ends once no way to go on can cost less than ``enough``.
     """
     lower = value.lower() if value.isascii() else value  # some letters have a lower case of two characters
     plain = lower.translate(_PLAIN)
@@ -92,6 +94,8 @@ def guess_cost(value: str) -> float:
         for length in range(2, min(32, end // 2) + 1):
             if lower[end - length : end] == lower[end - 2 * length : end - length]:
                 part(end - length, math.log10(2 * length))
+        if cost[end] >= enough and min(cost[max(0, end - 63) : end + 1]) >= enough:
+            return cost[end]
     return cost[-1]
 
 
@@ -111,7 +115,8 @@ def find_secrets(text: str | None, min_guesses: float = 10.0) -> list[Span]:
         spans += [Span("assign", *found.span()) for found in ASSIGN.finditer(text) if len(found[2]) >= 6]
     for found in CONTEXT.finditer(text):
         value = found[1].rstrip(".:!?")
-        if len(value) >= 6 and guess_cost(value) >= min_guesses:
+        cost = guess_cost if len(value) <= 256 else guess_cost.__wrapped__  # long values would fill the cache
+        if len(value) >= 6 and cost(value, min_guesses) >= min_guesses:
             spans.append(Span("guess", found.start(1), found.start(1) + len(value)))
     order = ("assign", "access", "hex", "guess")
     return sorted(spans, key=lambda span: (span.start, order.index(span.kind)))

@@ -75,6 +75,14 @@ def test_secrets():
     assert max(costs[:4]) < 8 < costs[4] and secret_scan.find_secrets(None) == []
 
 
+def test_secrets_in_longer_names_and_of_any_length():
+    # All credentials here are made up for the test.
+    key, long = "wJq7/K9mT2+xVb4Zr8Lp" * 2, "".join(random.Random(2).choices("abcdefgXYZ0123456789+/", k=5000))
+    for name, value in (("AWS_SECRET_ACCESS_KEY=", key), ("DB_PASSWORD=", "T7$kq!9vLp"), ("dbPassword: ", "T7$kq!9vLp"), ("private_key: ", long)):
+        text = f"x {name}{value} y"
+        assert secret_scan.redact(text, secret_scan.find_secrets(text)) == f"x {name}[secret] y"
+
+
 def test_articles_are_read_where_their_host_has_them(spark):
     page = lambda body, comment: (
         f'<html><head><title>t</title><script>x="</p>"</script></head><body class="page-9"><header>Site</header><nav><a href=/>Home</a></nav>'
