@@ -31,6 +31,11 @@ BAND_REGISTERS, BANDS = 3, 24
 #: Estimated likeness from which a document shares a cluster with the first one of a bucket. Two linked
 #: documents meet in about half of the bands, each time by way of a first one that may be less like them.
 RELATED = 0.3
+#: Likeness to the first one from which nothing linked to a document can look unrelated to that first one:
+#: distances of sets add up at most. All others of a bucket are compared with each other as well.
+SETTLED = 0.6
+#: The same two limits where members are compared with each other, and how many of them a task's block takes.
+ALIKE, COPY, BLOCK_MEMBERS = 0.55, 0.9, 4096
 
 #: For each bucket, the order in which it looks for a filled one when it is empty itself.
 _BORROW = np.argsort(np.random.default_rng(1).random((BUCKETS, BUCKETS)), axis=1)
@@ -125,6 +130,51 @@ def _sketches(documents: DataFrame, words: int) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, set_key binary, sketch binary")
 
 
+def alike_sketches(ids: np.ndarray, sketches: np.ndarray) -> list[tuple[int, int]]:
+    """Pairs of ids that connect all whose sketches look alike.
+
+    Each in turn is compared with all that are left. Only its near copies then leave, since whatever is
+    linked to one of them looks like it too.
+    """
+    order = np.argsort(ids, kind="stable")
+    ids, sketches = ids[order], sketches[order]
+    group, left, found = np.arange(len(ids)), np.arange(len(ids)), []
+    while len(left) > 1:
+        first, left = left[0], left[1:]
+        likeness = estimate(sketches[left], sketches[first])
+        for other in left[likeness >= ALIKE]:
+            if group[other] != group[first]:
+                found.append((int(ids[other]), int(ids[first])))
+                group[group == group[other]] = group[first]
+        left = left[likeness < COPY]
+    return found
+
+
+def _alike_members(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) of alike documents among the ``members`` (band, registers, doc_id) of each bucket.
+
+    Large buckets are dealt into blocks, and each pair of blocks is a task's work.
+    """
+    key = ["band", "registers"]
+    sizes = members.groupBy(key).agg(F.count("*").alias("n")).where("n > 1")
+    blocks = sizes.select(*key, F.ceil(F.col("n") / BLOCK_MEMBERS).cast("int").alias("blocks"))
+    dealt = (
+        members.join(blocks, key)
+        .join(sets.select("doc_id", "sketch"), "doc_id")
+        .withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+        .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+        .select(*key, F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "doc_id", "sketch")
+    )
+
+    def compare(table: pa.Table) -> pa.Table:
+        sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint16).reshape(-1, BUCKETS)
+        found = alike_sketches(table.column("doc_id").to_numpy(), sketches)
+        a, b = zip(*found, strict=True) if found else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return dealt.groupBy(*key, "i", "j").applyInArrow(compare, "a long, b long")
+
+
 def _clusters(sets: DataFrame, folder: str) -> DataFrame:
     """(doc_id, cluster): which different sets might be linked, directly or through others."""
     width = 2 * BAND_REGISTERS
@@ -133,21 +183,22 @@ def _clusters(sets: DataFrame, folder: str) -> DataFrame:
     )
     leaders = bands.groupBy("band", "registers").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
     leaders = leaders.where("leader < last").drop("last")
-    # Each member of a bucket is compared with its first one only, so there are no more pairs than band keys.
-    pairs = bands.join(leaders, ["band", "registers"]).where("leader < doc_id").select("doc_id", "leader").distinct()
+    members = bands.join(leaders, ["band", "registers"]).where("leader < doc_id").select("band", "registers", "doc_id", "leader")
 
     @F.pandas_udf("double")
     def estimated(left: pd.Series, right: pd.Series) -> pd.Series:
         stack = lambda column: np.frombuffer(b"".join(column), np.uint16).reshape(-1, BUCKETS)
         return pd.Series(estimate(stack(left), stack(right)) if len(left) else np.empty(0))
 
+    # Most members are settled by their bucket's first one, at no more pairs than band keys.
     of = lambda name: sets.select(F.col("doc_id").alias(name), F.col("sketch").alias(f"{name}_sketch"))
-    likely = (
-        pairs.join(of("doc_id"), "doc_id")
-        .join(of("leader"), "leader")
-        .where(estimated("doc_id_sketch", "leader_sketch") >= RELATED)
-        .select(F.col("doc_id").alias("a"), F.col("leader").alias("b"))
-    )
+    members.select("doc_id", "leader").distinct().join(of("doc_id"), "doc_id").join(of("leader"), "leader").select(
+        "doc_id", "leader", estimated("doc_id_sketch", "leader_sketch").alias("likeness")
+    ).write.parquet(f"{folder}/compared")
+    compared = sets.sparkSession.read.parquet(f"{folder}/compared")
+    unsettled = members.join(compared.where(F.col("likeness") < SETTLED), ["doc_id", "leader"]).select("band", "registers", "doc_id")
+    likely = compared.where(F.col("likeness") >= RELATED).select(F.col("doc_id").alias("a"), F.col("leader").alias("b"))
+    likely = likely.unionByName(_alike_members(unsettled, sets))
     return connected_components(likely, f"{folder}/clusters").select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
 
 

@@ -36,6 +36,30 @@ def test_near_duplicates_match_all_pairs(spark, tmp_path):
     assert found[1000].n_shingles == 0 and found[1003].component_id == 1002 and len(set(component.values())) > 5
 
 
+def unlike_first_texts(text, draw):
+    """For each band of a text's sketch, a text that shares the band and little else."""
+    words, found = text.split(), []
+    runs = {int(near_duplicates.shingle_hashes(run, 4)[0]): run for run in (" ".join(words[i : i + 4]) for i in range(len(words) - 3))}
+    lowest = {value >> 57: runs[value] for value in sorted(runs, reverse=True)}
+    own = near_duplicates.sketch(near_duplicates.shingle_hashes(text, 4))
+    width = near_duplicates.BAND_REGISTERS
+    for band in range(near_duplicates.BANDS):
+        at, other = slice(band * width, (band + 1) * width), None
+        while other is None or (near_duplicates.sketch(near_duplicates.shingle_hashes(other, 4))[at] != own[at]).any():
+            other = " ".join([f"f{draw.random()} " * 4 + lowest[bucket] for bucket in range(at.start, at.stop)])
+        found.append(other)
+    return found
+
+
+def test_near_copies_meet_behind_unlike_first_texts(spark, tmp_path):
+    draw = random.Random(3)
+    text = " ".join(f"w{draw.randint(0, 10**6)}" for _ in range(1500))
+    rows = [*enumerate(unlike_first_texts(text, draw)), (100, text), (101, text + " and an end of its own")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(documents, str(tmp_path), words=4).collect()}
+    assert found == {**{i: i for i in range(near_duplicates.BANDS)}, 100: 100, 101: 100}
+
+
 def test_components_of_a_chain_and_an_empty_graph(spark, tmp_path):
     edges = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(50, 60), (60, 50), (7, 7), (None, 3)], "a long, b long")
     found = {r.node: r.component for r in connected_components(edges, f"{tmp_path}/chain").collect()}
