@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulark.llm.components import connected_components
-from tabulark.llm.near_duplicates import set_key, shingle_hashes
+from tabulark.llm.near_duplicates import shingle_hashes
+from tabulark.operators.joins import join_measured
 from tabulark.session import run_dir
 from tabulark.sources.tables import read_table
 
@@ -54,16 +55,16 @@ def probes(size: int, percent: int, deletions: bool) -> int:
 
 @functools.cache
 def bands(percent: int) -> list[Band]:
-    """Bands of sizes so wide that two linked sets lie in one or in neighbours.
+    """Bands of sizes so wide that two linked sets lie in one or in neighbours, and most sets need only one.
 
     Some segments more than needed let a set choose the fullest, which few others share by chance.
     """
     found, low = [], 1
     while low < 1 << 40:
-        high = low * 100 // percent + 1
+        high = (low * 100 // percent + 1) * 100 // percent + 1
         deletions = high <= DELETIONS_BELOW
         needed = probes(high - 1, percent, deletions)
-        segments = needed + (needed > 1) if deletions else needed * 115 // 100 + 6
+        segments = needed + (needed > 1) if deletions else needed * 110 // 100 + 4
         found.append(Band(len(found), low, high, segments, deletions))
         low = high
     return found
@@ -81,14 +82,14 @@ def signatures(elements: np.ndarray, percent: int) -> np.ndarray:
     The top bits of an element choose its segment, and a segment's key is a sum over its elements. The
     two lowest bits of each key tell whether the set looks others up by it, and whether it stands for
     the whole segment. A set is indexed in its own band, where it also looks others up, and in the
-    next one, where larger sets look it up.
+    next one if larger sets from there may be linked to it.
     """
     size, plan = len(elements), bands(percent)
     own = next(band for band in plan if size < band.high)
     mixed = _mix(elements ^ _ODD[0])
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed, dtype=np.uint64)])
     keys = []
-    for band in (own, plan[own.number + 1]):
+    for band in plan[own.number : own.number + 1 + (size * 100 // percent >= own.high)]:
         segment = ((elements >> np.uint64(32)) * np.uint64(band.segments)) >> np.uint64(32)
         bounds = np.searchsorted(segment, np.arange(band.segments + 1, dtype=np.uint64))
         names = np.uint64(band.number << 40) + np.arange(band.segments, dtype=np.uint64)
@@ -131,13 +132,12 @@ def _indexed(documents: DataFrame, words: int, percent: int) -> DataFrame:
             rows = []
             for text in batch.column("text"):
                 own = shingle_hashes(text.as_py(), words)
-                rows.append((len(own), set_key(own), parities(own), signatures(own, percent)) if len(own) else (0, None, None, None))
-            counts, keys, bits, found = zip(*rows, strict=True) if rows else ((), (), (), ())
-            columns = [pa.array(counts, pa.int64()), pa.array(keys, pa.binary()), pa.array(bits, pa.binary()), pa.array(found, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names=["doc_id", "n_shingles", "set_key", "bits", "signatures"])
+                rows.append((len(own), parities(own), signatures(own, percent)) if len(own) else (0, None, None))
+            counts, bits, found = zip(*rows, strict=True) if rows else ((), (), ())
+            columns = [pa.array(counts, pa.int64()), pa.array(bits, pa.binary()), pa.array(found, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names=["doc_id", "n_shingles", "bits", "signatures"])
 
-    schema = "doc_id long, n_shingles long, set_key binary, bits binary, signatures array<long>"
-    return documents.select("doc_id", "text").mapInArrow(run, schema)
+    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, bits binary, signatures array<long>")
 
 
 def _buckets(sets: DataFrame) -> DataFrame:
@@ -163,31 +163,22 @@ def _stored(frame: DataFrame, path: str) -> DataFrame:
 def _linked(pairs: DataFrame, firsts: DataFrame, documents: DataFrame, words: int, percent: int, folder: str) -> DataFrame:
     """Those of the pairs (a, b) that are linked, by their whole sets."""
     pairs = _stored(pairs, f"{folder}/pairs")
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = _stored(documents.join(firsts.join(ends, "doc_id"), "doc_id"), f"{folder}/texts")
+    ends = _stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().join(firsts, "doc_id"), f"{folder}/ends")
+    texts = _stored(join_measured(documents, ends, ["doc_id", "digest"]).select("doc_id", "text"), f"{folder}/texts")
     for side in ("a", "b"):
-        pairs = pairs.join(texts.select(*[F.col(name).alias(f"{side}_{name}") for name in texts.columns]), F.col(side) == F.col(f"{side}_doc_id"))
+        pairs = pairs.join(texts.select(F.col("doc_id").alias(side), F.col("text").alias(f"{side}_text")), side)
 
     @F.arrow_udf("boolean")
-    def link(a_text: pa.Array, a_key: pa.Array, b_text: pa.Array, b_key: pa.Array) -> pa.Array:
-        @functools.lru_cache(maxsize=64)
-        def chosen(text: str, key: bytes) -> np.ndarray | None:
-            # Where rows repeat a doc_id, only the text whose set was chosen counts.
-            own = shingle_hashes(text, words)
-            return own if set_key(own) == key else None
-
+    def link(a_texts: pa.Array, b_texts: pa.Array) -> pa.Array:
+        shingles = functools.lru_cache(maxsize=64)(lambda text: shingle_hashes(text, words))
         found = []
-        for columns in zip(a_text, a_key, b_text, b_key, strict=True):
-            a, a_of, b, b_of = (value.as_py() for value in columns)
-            left, right = chosen(a, a_of), chosen(b, b_of)
-            if left is None or right is None:
-                found.append(False)
-                continue
-            shared = len(left) + len(right) - len(np.union1d(left, right))
+        for a, b in zip(a_texts, b_texts, strict=True):
+            left, right = shingles(a.as_py()), shingles(b.as_py())
+            shared = len(np.intersect1d(left, right, assume_unique=True))
             found.append(100 * shared >= percent * (len(left) + len(right) - shared))
         return pa.array(found, pa.bool_())
 
-    return pairs.where(link("a_text", "a_set_key", "b_text", "b_set_key")).select("a", "b").distinct()
+    return pairs.where(link("a_text", "b_text")).select("a", "b").distinct()
 
 
 def _nearest(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -262,21 +253,24 @@ def join_ngrams(documents: DataFrame, folder: str, words: int = 5, percent: int
     each doc_id: ``n_shingles`` (distinct n-grams) and ``component_id`` (the smallest doc_id that links
     lead to, its own included). The join is exact: no linked pair is missed, but those already joined by
     other links aren't compared. A text with fewer words has its whole sequence as one n-gram; texts
-    without words, and null ones, are linked with nothing. Rows that repeat a doc_id count once, with the
-    smallest of their sets by count and hash; rows without doc_id are left out. ``folder``, shared by all
+    without words, and null ones, are linked with nothing. Rows that repeat a doc_id count once, with
+    the text of the smallest MD5 digest; rows without doc_id are left out. ``folder``, shared by all
     executors, takes intermediate tables.
     """
     if not 50 <= percent <= 99:
         raise ValueError("percent must be 50 to 99")
-    documents = documents.select("doc_id", "text").where("doc_id IS NOT NULL")
-    indexed = _stored(_indexed(documents, words, percent), f"{folder}/indexed")
-    found = indexed.groupBy("doc_id").agg(F.min(F.struct("n_shingles", "set_key")).alias("set")).select("doc_id", "set.*")
-    # Equal sets are one from here on: the smallest doc_id stands for them all.
-    equal = found.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("first"))
+    digest = F.unhex(F.md5(F.coalesce("text", F.lit("")).cast("binary")))
+    documents = documents.where("doc_id IS NOT NULL").select("doc_id", "text", digest.alias("digest"))
+    # Equal texts are one from here on: the smallest doc_id stands for them all.
+    texts = documents.groupBy("doc_id", "digest").agg(F.lit(True))
+    own = texts.groupBy("doc_id").agg(F.min("digest").alias("digest"))
+    equal = own.groupBy("digest").agg(F.min("doc_id").alias("first"))
     # They are dealt out again for the join, so that it can split the copies of a text that is very common.
-    members = _stored(found.join(equal.repartition("set_key", "first"), "set_key", "left"), f"{folder}/documents")
-    firsts = members.where("doc_id = first").select("doc_id", "set_key")
-    sets = indexed.join(firsts, ["doc_id", "set_key"])
+    members = _stored(own.join(equal.repartition("digest", "first"), "digest"), f"{folder}/documents")
+    firsts = members.where("doc_id = first").select("doc_id", "digest")
+    # The others are few as a rule. Below a counted bound they go to the texts, which then needn't be shuffled.
+    others = _stored(texts.join(firsts, ["doc_id", "digest"], "left_anti").select("doc_id", "digest"), f"{folder}/others")
+    sets = _stored(_indexed(join_measured(documents, others, ["doc_id", "digest"], "left_anti"), words, percent), f"{folder}/sets")
 
     buckets = _stored(_buckets(sets), f"{folder}/buckets")
     near = _stored(_linked(_nearest(buckets, sets, percent), firsts, documents, words, percent, f"{folder}/near"), f"{folder}/near/links")
@@ -284,9 +278,11 @@ def join_ngrams(documents: DataFrame, folder: str, words: int = 5, percent: int
     rest = _across(buckets, components, sets, percent)
     rest = _stored(_linked(rest, firsts, documents, words, percent, f"{folder}/rest"), f"{folder}/rest/links")
     components = connected_components(near.unionByName(rest), f"{folder}/components")
-    return members.join(components, F.col("first") == F.col("node"), "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "first", "doc_id").alias("component_id")
-    )
+    found = sets.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles")).join(components, F.col("doc_id") == F.col("node"), "left")
+    found = found.select(F.col("doc_id").alias("first"), "n_shingles", "component").repartition("first", "component")
+    # Copies of an empty text are linked with nothing, and each stands for itself.
+    component = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.coalesce("component", "first"))
+    return members.join(found, "first").select("doc_id", "n_shingles", component.alias("component_id"))
 
 
 def ngram_joined_documents(spark: SparkSession, location: str) -> DataFrame:
