@@ -102,8 +102,11 @@ def with_ranks(vc: DataFrame, group_cols: Sequence[str], per_octave: int = RANK_
     bucket's offset (a running sum over the group's bucket totals, one row per bucket) plus a
     running sum inside the bucket, so no window covers all distinct values of a group.
     """
-    g = list(group_cols)
+    # As one struct, group columns that are null still match each other in the join.
+    g = ["_group_key"] if group_cols else []
     ranked = vc.withColumn("_bk", value_bucket(F.col(VALUE), per_octave))
+    if g:
+        ranked = ranked.withColumn("_group_key", F.struct(*group_cols))
     inside = Window.partitionBy(*g, "_bk").orderBy(VALUE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = ranked.withColumn("_cum_in", F.sum(COUNT).over(inside))
     totals = ranked.groupBy(*g, "_bk").agg(
@@ -119,7 +122,7 @@ def with_ranks(vc: DataFrame, group_cols: Sequence[str], per_octave: int = RANK_
         F.sum("_bsv").over(whole).alias("_sum"),
     )
     ranked = ranked.join(offsets, [*g, "_bk"]).withColumn(CUM, F.col("_off") + F.col("_cum_in"))
-    return ranked.drop("_bk", "_cum_in", "_off")
+    return ranked.drop("_bk", "_cum_in", "_off", "_group_key")
 
 
 def _position(p: float, method: str) -> Column:
