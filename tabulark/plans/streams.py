@@ -47,14 +47,14 @@ def streaming_quality_by_hour(spark: SparkSession, location: str) -> DataFrame:
     """Quality counts per arrival hour."""
     ck, out = run_folder(spark, location, "quality_by_hour")
     intake.quality_by_hour(spark, common.table_stream(spark, location, "census_records"), ck, out)
-    return common.latest_snapshot(spark, out)
+    return intake.quality_by_hour_result(spark, out)
 
 
 def late_record_counts(spark: SparkSession, location: str) -> DataFrame:
     """On-time and late arrivals per interview week."""
     ck, out = run_folder(spark, location, "late_counts")
     intake.late_counts(spark, common.table_stream(spark, location, "census_records"), ck, out)
-    return common.latest_snapshot(spark, out)
+    return intake.late_counts_result(spark, out)
 
 
 def streaming_model_accuracy(spark: SparkSession, location: str) -> DataFrame:

@@ -25,6 +25,9 @@ CENSUS_COLUMNS = [
 INTEGER_COLUMNS = ["age", "fnlwgt", "education_num", "capital_gain", "capital_loss", "hours_per_week"]
 NUMERIC_MEASURES = INTEGER_COLUMNS
 
+#: The census fields as a Spark schema.
+CENSUS_SCHEMA = ", ".join(f"{c} {'long' if c in INTEGER_COLUMNS else 'string'}" for c in CENSUS_COLUMNS)
+
 TEXT_COLUMNS = [c for c in CENSUS_COLUMNS if c not in INTEGER_COLUMNS]
 
 # Income classes as text. In processed tables income is boolean and true means LOW_INCOME.

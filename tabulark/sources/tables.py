@@ -16,6 +16,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return store.getFileStatus(target).isDirectory()
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path or URI of any storage that Spark reads."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     """Read one table. Filters and projections applied later reach the Parquet scan."""
     return spark.read.parquet(table_path(location, name))

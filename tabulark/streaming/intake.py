@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from tabulark.functions.labels import is_known_label
 from tabulark.functions.timefns import utc_date, utc_hour, utc_week_monday
 from tabulark.operators import quality as QO
-from tabulark.schema import CENSUS_COLUMNS, HIGH_INCOME
+from tabulark.operators.joins import join_measured
+from tabulark.schema import CENSUS_COLUMNS, CENSUS_SCHEMA, HIGH_INCOME
 from tabulark.streaming import common
 
 
@@ -39,57 +40,64 @@ def without_redeliveries(stream: DataFrame) -> DataFrame:
     return stream.dropDuplicates(["record_id"])
 
 
+CLEANED_SCHEMA = f"{CENSUS_SCHEMA}, first_record_id long"
+AUDIT_SCHEMA = "source_rows long, null_rows_removed long"
+
+
 def incremental_clean(spark: SparkSession, stream: DataFrame, checkpoint: str, output: str) -> None:
     """Keep each distinct complete census combination once across batches and restarts.
 
-    State per combination holds its smallest record_id together with the timestamp of the batch
-    that brought it. A batch emits a combination only when that batch set its smallest id - the
-    first time it is seen, or (for an id arriving out of order) when a smaller id turns up; the
-    batch timestamp is replayed unchanged after a restart, so a re-run batch emits the same rows.
-    Rows are appended under ``output``/rows; running audit counts go to ``output``/audit.
+    State per combination holds when it was first seen, and its smallest record_id with the time of the
+    batch that brought it. A batch appends a combination to ``output``/rows only when it is new. If a smaller
+    id turns up later, that id alone goes to ``output``/earlier_ids. The counts of each batch come out
+    of the same state, under its time, and go to ``output``/audit. So rows and audit always stand for the
+    same batches; and since a batch that is run again has the same time and id, it writes the same again.
     """
-    complete = stream.where(~QO.any_null(CENSUS_COLUMNS)).withColumn("_seen", F.current_timestamp())
-    state = complete.groupBy(*CENSUS_COLUMNS).agg(F.min(F.struct("record_id", "_seen")).alias("_first"))
-    new = state.where(F.col("_first._seen") == F.current_timestamp()).select(
-        *CENSUS_COLUMNS, F.col("_first.record_id").alias("first_record_id")
+    seen, incomplete = F.current_timestamp(), QO.any_null(CENSUS_COLUMNS)
+    empty = [F.lit(None).cast(stream.schema[c].dataType).alias(c) for c in CENSUS_COLUMNS]
+    batch = F.struct(*empty, seen.alias("_batch"), F.lit(None).cast("long").alias("record_id"), incomplete.alias("_incomplete"))
+    combination = F.struct(*CENSUS_COLUMNS, F.lit(None).cast("timestamp").alias("_batch"), F.col("record_id").cast("long").alias("record_id"), incomplete.alias("_incomplete"))
+    parts = stream.select(F.inline(F.when(incomplete, F.array(batch)).otherwise(F.array(batch, combination)))).withColumn("_seen", seen)
+    state = parts.groupBy(*CENSUS_COLUMNS, "_batch").agg(
+        F.min("_seen").alias("_since"),
+        F.min(F.struct("record_id", "_seen")).alias("_first"),
+        F.count(F.lit(1)).alias("source_rows"),
+        F.count_if("_incomplete").alias("null_rows_removed"),
     )
-    rows_path = os.path.join(output, "rows")
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        common.append_batch(batch, rows_path, batch_id)
-
-    common.run_available(_query(new, checkpoint, "update", sink, "clean"))
-
-    counts = stream.agg(
-        F.count(F.lit(1)).alias("source_rows"), F.count_if(QO.any_null(CENSUS_COLUMNS)).alias("null_rows_removed")
+    now = F.current_timestamp()
+    kind = (
+        F.when(F.col("_batch") == now, "audit")
+        .when(F.col("_batch").isNull() & (F.col("_since") == now), "rows")
+        .when(F.col("_batch").isNull() & (F.col("_first._seen") == now), "earlier_ids")
     )
-    audit_path = os.path.join(output, "audit")
+    changes = state.select(*CENSUS_COLUMNS, F.col("_first.record_id").alias("first_record_id"), "source_rows", "null_rows_removed", kind.alias("kind"))
 
-    def audit_sink(batch: DataFrame, batch_id: int) -> None:
-        common.replace_snapshot(batch, audit_path, batch_id)
+    def sink(changed: DataFrame, batch_id: int) -> None:
+        changed = changed.where("kind IS NOT NULL").persist()
+        for name, columns in (("rows", [*CENSUS_COLUMNS, "first_record_id"]), ("earlier_ids", [*CENSUS_COLUMNS, "first_record_id"]), ("audit", ["source_rows", "null_rows_removed"])):
+            common.append_batch(changed.where(F.col("kind") == name).select(*columns), os.path.join(output, name), batch_id)
+        changed.unpersist()
 
-    common.run_available(_query(counts, checkpoint, "complete", audit_sink, "audit"))
+    common.run_available(_query(changes, checkpoint, "update", sink, "clean"))
 
 
 def cleaned_rows(spark: SparkSession, output: str) -> DataFrame:
-    """The combinations kept so far by :func:`incremental_clean`, one row each.
-
-    A combination re-emitted because a smaller id arrived late is resolved to that smallest id.
-    """
-    rows = spark.read.parquet(os.path.join(output, "rows")).drop(common.BATCH_COL)
-    return rows.groupBy(*CENSUS_COLUMNS).agg(F.min("first_record_id").alias("first_record_id"))
+    """The combinations kept so far by :func:`incremental_clean`, one row each, with the smallest id seen."""
+    rows = common.written_batches(spark, os.path.join(output, "rows"), CLEANED_SCHEMA).drop(common.BATCH_COL)
+    earlier = common.written_batches(spark, os.path.join(output, "earlier_ids"), CLEANED_SCHEMA)
+    earlier = earlier.groupBy(*CENSUS_COLUMNS).agg(F.min("first_record_id").alias("_earlier"))
+    rows = join_measured(rows, earlier, CENSUS_COLUMNS, "left")
+    return rows.withColumn("first_record_id", F.coalesce("_earlier", "first_record_id")).drop("_earlier")
 
 
 def running_audit(spark: SparkSession, output: str) -> DataFrame:
     """source_rows, null_rows_removed, duplicates_removed and rows_kept after the latest batch."""
-    counts = common.latest_snapshot(spark, os.path.join(output, "audit"))
-    kept = cleaned_rows(spark, output).count()
-    return counts.withColumn("rows_kept", F.lit(kept).cast("long")).select(
-        "source_rows",
-        "null_rows_removed",
-        (F.col("source_rows") - F.col("null_rows_removed") - F.col("rows_kept")).alias("duplicates_removed"),
-        "rows_kept",
-    )
+    batches = common.written_batches(spark, os.path.join(output, "audit"), AUDIT_SCHEMA)
+    kept = common.written_batches(spark, os.path.join(output, "rows"), CLEANED_SCHEMA).select(F.lit(1).alias("rows_kept"))
+    total = lambda name: F.coalesce(F.sum(name), F.lit(0)).cast("long").alias(name)
+    totals = batches.unionByName(kept, allowMissingColumns=True).agg(*map(total, ("source_rows", "null_rows_removed", "rows_kept")))
+    removed = F.col("source_rows") - F.col("null_rows_removed") - F.col("rows_kept")
+    return totals.select("source_rows", "null_rows_removed", removed.alias("duplicates_removed"), "rows_kept")
 
 
 def dedup_records(spark: SparkSession, stream: DataFrame, checkpoint: str, output: str) -> None:
@@ -107,10 +115,7 @@ def dedup_records(spark: SparkSession, stream: DataFrame, checkpoint: str, outpu
 
 
 def _snapshot_job(agg: DataFrame, checkpoint: str, output: str, name: str) -> None:
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        common.replace_snapshot(batch, output, batch_id)
-
-    common.run_available(_query(agg, checkpoint, "complete", sink, name))
+    common.run_available(_query(agg, checkpoint, "complete", common.Snapshots(output).replace, name))
 
 
 def kpi_by_day(spark: SparkSession, stream: DataFrame, checkpoint: str, output: str) -> None:
@@ -128,7 +133,7 @@ def kpi_by_day(spark: SparkSession, stream: DataFrame, checkpoint: str, output:
 
 
 def kpi_by_day_result(spark: SparkSession, output: str) -> DataFrame:
-    df = common.latest_snapshot(spark, output)
+    df = common.latest_snapshot(spark, output, "day date, records long, mean_age double, mean_hours double, labelled long, _high long")
     pct = F.when(F.col("labelled") > 0, 100.0 * F.col("_high") / F.col("labelled"))
     return df.select("day", "records", "mean_age", "mean_hours", "labelled", pct.alias("high_income_pct"))
 
@@ -145,6 +150,10 @@ def quality_by_hour(spark: SparkSession, stream: DataFrame, checkpoint: str, out
     _snapshot_job(agg, checkpoint, output, "quality_by_hour")
 
 
+def quality_by_hour_result(spark: SparkSession, output: str) -> DataFrame:
+    return common.latest_snapshot(spark, output, "hour timestamp, records long, incomplete long, unknown_labels long, null_cells long")
+
+
 def _lag_micros() -> Column:
     return F.unix_micros("received_at") - F.unix_micros("interviewed_at")
 
@@ -162,6 +171,10 @@ def late_counts(spark: SparkSession, stream: DataFrame, checkpoint: str, output:
     _snapshot_job(agg, checkpoint, output, "late_counts")
 
 
+def late_counts_result(spark: SparkSession, output: str) -> DataFrame:
+    return common.latest_snapshot(spark, output, "week date, records long, on_time long, late long, max_lag_days double")
+
+
 def model_accuracy(spark: SparkSession, stream: DataFrame, checkpoint: str, output: str, threshold: float = 0.5) -> None:
     """Running confusion counts and accuracy per model over rows with a label and a score."""
     rows = stream.where(F.col("label").isNotNull() & F.col("score").isNotNull())
@@ -177,5 +190,5 @@ def model_accuracy(spark: SparkSession, stream: DataFrame, checkpoint: str, outp
 
 
 def model_accuracy_result(spark: SparkSession, output: str) -> DataFrame:
-    df = common.latest_snapshot(spark, output)
+    df = common.latest_snapshot(spark, output, "model_name string, n long, tp long, fp long, tn long, fn long")
     return df.select("model_name", "n", "tp", "fp", "tn", "fn", ((F.col("tp") + F.col("tn")) / F.col("n")).alias("accuracy"))

@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["census_records", "census_lines", "census_clean", "model_scores", "facet_selections", "census_interviews"]
+TABLES = ["census_records", "census_lines", "census_clean", "model_scores", "facet_selections", "census_interviews", "csv_uploads"]
 
 
 def data_root() -> str:

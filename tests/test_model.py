@@ -9,7 +9,9 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tabulark.model import features as FE
+from tabulark.model import selection
 from tabulark.model import training as TR
+from tabulark.plans import modeling
 from tabulark.sources import tables
 
 
@@ -53,3 +55,32 @@ def test_failed_save_is_reported_not_fatal(spark, sf001):
         res = TR.train_and_evaluate(df, os.path.join(f.name, "inside-a-file"), TR.BoostingSettings(max_iter=3))
         assert not res.saved
         assert res.metrics.count() == 1
+
+
+def test_selection_keeps_the_best_candidate_with_its_preprocessing(spark, sf01, tmp_path):
+    df = tables.census_clean(spark, sf01)
+    candidates = selection.income_candidates(TR.BoostingSettings(max_iter=3, max_depth=2))
+    candidates["also_logistic"] = candidates["logistic_weighted"]
+    chosen = selection.select_model(df, candidates, str(tmp_path / "run"))
+    rows = {r.model_name: r for r in chosen.metrics.collect()}
+    test = TR.model_frame(FE.with_split(df)).where("is_test")
+    assert set(rows) == set(candidates) and {r.n_test for r in rows.values()} == {test.count()}
+    assert rows["also_logistic"].roc_auc == rows["logistic_weighted"].roc_auc == max(r.roc_auc for r in rows.values())
+    assert [name for name, r in rows.items() if r.selected] == ["also_logistic"] == [chosen.name]
+    again = TR.holdout_metrics(TR.score(PipelineModel.load(str(tmp_path / "run" / "model")), test)).first()
+    assert abs(again.roc_auc - rows["also_logistic"].roc_auc) < 1e-9
+
+
+def test_missing_incomes_are_predicted_once_for_usable_records(spark, sf001):
+    clean = tables.census_clean(spark, sf001)
+    train = TR.model_frame(clean)
+    model = TR.build_pipeline(train, TR.BoostingSettings(max_iter=3)).fit(train)
+    # Invented labels, and a country that the model has not seen.
+    one = clean.drop("income").limit(1)
+    label = lambda record_id, text: one.withColumn("record_id", F.lit(record_id).cast("long")).withColumn("income", F.lit(text).cast("string"))
+    records = label(1, None).unionByName(label(1, None)).unionByName(label(2, ">50K.")).unionByName(label(3, ">50K"))
+    records = records.unionByName(label(4, "50K").withColumn("age", F.lit(None).cast("long")))
+    records = records.unionByName(label(5, "x").withColumn("native_country", F.lit("Nowhere")))
+    found = {r.record_id: r for r in modeling.predict_incomes(model, records).collect()}
+    assert set(found) == {1, 2, 5} and found[1].probability == found[2].probability and found[2].stored_label == ">50K."
+    assert all(r.predicted_label == ("<=50K" if r.probability > 0.5 else ">50K") for r in found.values())

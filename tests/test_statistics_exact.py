@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tabulark.operators import inference, summary
+from tabulark.operators import inference, metrics, quantiles, summary
 from tabulark.operators.distribution import bootstrap_mean_ci, box_stats, histogram, kde_curves
 from tabulark.plans import statistics
 from tabulark.sources import tables
@@ -268,3 +268,11 @@ def test_bucketed_ranks_give_exact_quantiles(spark, buckets):
         xs = np.array([v for k, v in rows if k == g])
         for name, p in probs.items():
             assert got[g][name] == pytest.approx(float(np.percentile(xs, 100 * p)), rel=1e-12)
+
+
+def test_groups_with_a_null_key_keep_their_statistics(spark):
+    rows = spark.createDataFrame([(None, 1.0), (None, 3.0), ("a", 5.0)], "g string, v double")
+    found = {r.g: (r.n, r.median) for r in quantiles.exact_quantiles(rows, ["g"], "v", {"median": 0.5}).collect()}
+    assert found == {None: (2, 2.0), "a": (1, 5.0)}
+    scored = spark.createDataFrame([(None, True, 0.9), (None, False, 0.1), ("a", True, 0.2)], "g string, label boolean, score double")
+    assert {r.g: (r.n, r.roc_auc) for r in metrics.classification_metrics(scored, ["g"]).collect()} == {None: (2, 1.0), "a": (1, None)}

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tabulark.operators import quality as QO
+from tabulark.plans import streams
 from tabulark.schema import CENSUS_COLUMNS
 from tabulark.sources import census_csv, tables
 from tabulark.streaming import common, files, intake
@@ -93,4 +96,40 @@ def test_incremental_clean_resolves_a_smaller_id_arriving_later(spark, sf001):
         got = {r["first_record_id"] for r in intake.cleaned_rows(spark, out).collect()}
         assert got == {5, 20}
         raw = spark.read.parquet(os.path.join(out, "rows"))
-        assert raw.where("first_record_id = 20").count() == 1
+        assert raw.count() == 2 and {r["first_record_id"] for r in raw.collect()} == {10, 20}  # none appended twice
+        assert intake.running_audit(spark, out).first() == (4, 0, 2, 2)
+
+
+def test_quarantine_counts_over_restarts_and_late_uploads(spark):
+    # Invented and deliberately malformed census lines.
+    with tempfile.TemporaryDirectory() as d:
+        landing, ck, out = (os.path.join(d, x) for x in ("landing", "ck", "out"))
+        os.makedirs(landing)
+        name = lambda path: F.regexp_extract(path, "[^/]+$", 0)
+        for file, text in (("a.data", "bad line\n \nbad, line\n"), ("b.data", "x" + ", 1" * 14 + "\n"), ("c.data", "bad\n")):
+            with open(os.path.join(landing, file), "w") as fh:
+                fh.write(text)
+            files.count_quarantined(spark, landing, ck, out, name)
+        files.count_quarantined(spark, landing, ck, out, name)
+        at = lambda hour: datetime.datetime(2024, 5, 1, hour, 30, tzinfo=datetime.timezone.utc)
+        uploads = [("a.data", at(9)), ("b.data", at(7)), ("a.data", at(7)), ("other", at(1))]
+        result = files.quarantined_by_hour(spark, out, spark.createDataFrame(uploads, "file_name string, landed_at timestamp"))
+        assert {(r.hour and r.hour.hour, r.reason, r.lines) for r in result.collect()} == {(7, "field_count", 2), (7, "bad_integer", 1), (None, "field_count", 1)}
+
+
+@pytest.mark.parametrize("job,table", [
+    (streams.ingest_census_incremental, "census_records"), (streams.streaming_dedup_records, "census_records"),
+    (streams.streaming_kpi_by_day, "census_records"), (streams.streaming_quality_by_hour, "census_records"),
+    (streams.late_record_counts, "census_records"), (streams.streaming_model_accuracy, "model_scores"),
+])
+def test_streams_of_an_empty_table(spark, sf001, tmp_path, job, table):
+    tables.read_table(spark, sf001, table).limit(0).coalesce(1).write.parquet(str(tmp_path / f"{table}.parquet"))
+    assert job(spark, str(tmp_path)).count() == 0
+
+
+def test_snapshots_keep_the_last_two_of_a_run(spark, tmp_path):
+    snapshots = common.Snapshots(str(tmp_path / "out"))
+    for batch_id in range(4):
+        snapshots.replace(spark.createDataFrame([(batch_id,)], "n long"), batch_id)
+    assert common.latest_snapshot(spark, snapshots.path, "n long").first().n == 3
+    assert sorted(name for name in os.listdir(snapshots.path) if name.startswith("batch_id")) == ["batch_id=2", "batch_id=3"]
