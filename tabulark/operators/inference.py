@@ -65,10 +65,16 @@ def welch_ttest(df: DataFrame, measure: Column, in_cohort1: Column, group_cols:
 
 
 def welch_ttest_columns(df: DataFrame, columns: Sequence[str], in_cohort1: Column, name_col: str = "variable") -> DataFrame:
-    """Welch's t-test for several measures in one scan: rows unpivoted to (variable, value)."""
-    pairs = F.inline(F.array(*[F.struct(F.lit(c).alias(name_col), as_measure(F.col(c)).alias("_x")) for c in columns]))
-    long = df.select(in_cohort1.alias("_c1"), pairs)
-    return welch_ttest(long, F.col("_x"), F.col("_c1"), [name_col])
+    """Welch's t-test for several measures: all their moments are aggregates of one pass over the rows."""
+    cohorts = {"1": in_cohort1, "2": ~in_cohort1}
+    kinds = {"n": F.count, "mean": F.avg, "var": F.var_samp}
+    moments = {
+        (c, kind + side): of(F.when(cohort, as_measure(F.col(c)))).alias(f"{kind}{side}_{at}")
+        for at, c in enumerate(columns) for side, cohort in cohorts.items() for kind, of in kinds.items()
+    }
+    names = [kind + side for side in cohorts for kind in kinds]
+    rows = [F.struct(F.lit(c).alias(name_col), *[F.col(f"{name}_{at}").alias(name) for name in names]) for at, c in enumerate(columns)]
+    return welch_from_moments(df.agg(*moments.values()).select(F.inline(F.array(*rows))), [name_col])
 
 
 def welch_from_sums(sums: DataFrame, keep: Sequence[str]) -> DataFrame:

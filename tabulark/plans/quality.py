@@ -282,13 +282,17 @@ WHERE income NOT IN ('<=50K', '>50K') GROUP BY income
 def write_processed_census_job(spark: SparkSession, location: str, output: str) -> sinks.WriteReport:
     """Encode, validate and write the cleaned records to ``output``; nothing is written if a label is unknown.
 
-    Unknown labels are looked for in the complete input rows, before anything is grouped;
-    :func:`unknown_income_labels` reports them with their counts.
+    Unknown labels are looked for in the complete input rows, before anything is grouped. If there are any,
+    the report lists them with their counts among the cleaned records, and the commonest are logged.
     """
     label = encode_label(F.col("income"))
     encoded = cleaned_records(spark, location).select(*CENSUS_COLUMNS[:-1], label.alias("income"))
     complete = QO.drop_incomplete(tables.census_records(spark, location), CENSUS_COLUMNS)
-    return sinks.write_validated(encoded, complete.where(label.isNull()), output)
+    report = sinks.write_validated(encoded, complete.where(label.isNull()), output)
+    report.unknown_labels = unknown_income_labels(spark, location)
+    if not report.written:
+        sinks.log_refused(log, report.unknown_labels)
+    return report
 
 
 def write_processed_census(spark: SparkSession, location: str) -> DataFrame:

@@ -123,7 +123,7 @@ def test_staged_loader_agrees_when_missing_marks_follow_a_space(spark):
     assert census_csv.parse_census_lines_staged(odd).count() == 0
 
 
-def test_unknown_label_blocks_the_write(spark):
+def test_unknown_label_blocks_the_write(spark, caplog):
     # The made-up file with one label deliberately corrupted.
     text = SMALL_CSV.replace("55, ?, >50K", "55, Z, >50K.")
     with tempfile.TemporaryDirectory() as d:
@@ -132,6 +132,7 @@ def test_unknown_label_blocks_the_write(spark):
         assert not res.written
         assert not os.path.exists(os.path.join(out, "processed"))
         assert [tuple(r) for r in res.unknown_labels.collect()] == [(">50K.", 1)]
+        assert "'>50K.': 1 rows" in caplog.text
         assert not os.path.exists(os.path.join(out, "processed"))
         assert res.rows.where(F.col("income").isNull()).count() == 1
 
@@ -146,6 +147,21 @@ def test_read_text_files_keeps_line_numbers(spark):
         assert census_csv.parse_census_lines(lines).count() == 12
 
 
+def test_lines_of_files_read_in_many_splits(spark, tmp_path):
+    texts = {"a.data": "".join(f"line {i} é{'x' * (i % 90)}\r\n" for i in range(3000)), "b.data": "one\n\n\nlast", "c.data": "\n", "sub/d.data": "x" * 9000 + "\ny\n"}
+    (tmp_path / "sub").mkdir()
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode())
+    kept = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        found = census_csv.read_text_lines(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", kept)
+    expected = {(name, at, line) for name, text in texts.items() for at, line in enumerate(text.removesuffix("\n").split("\n"), 1)}
+    assert {(r.file_name.split(f"{tmp_path}/")[1], r.line_no, r.line) for r in found} == expected and len(found) == len(expected)
+
+
 def test_spark_csv_reader_fails_fast_on_text_in_integer(spark):
     with tempfile.TemporaryDirectory() as d:
         with open(os.path.join(d, "good.csv"), "w") as fh:

@@ -76,7 +76,10 @@ def test_a_model_that_could_not_be_saved_is_an_error(spark, tmp_path, monkeypatc
         modeling.load_or_train(spark, os.fspath(tmp_path))
 
 
-def test_refused_table_leaves_nothing_behind(spark, tmp_path, sf001):
+def test_refused_table_leaves_nothing_behind(spark, tmp_path, sf001, caplog):
     report = quality.write_processed_census_job(spark, sf001, f"{tmp_path}/processed")
     assert not report.written and report.row_count is None and not os.listdir(tmp_path)
     assert report.rows.where("income IS NULL").count() > 0
+    labels = {r.label: r.rows for r in report.unknown_labels.collect()}
+    assert sum(labels.values()) == report.rows.where("income IS NULL").count()
+    assert all(f"{label!r}: {rows} rows" in caplog.text for label, rows in labels.items())
