@@ -13,24 +13,26 @@ from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulark.llm.components import connected_components
-from tabulark.llm.near_duplicates import shingle_hashes
 from tabulark.operators.joins import join_measured
 from tabulark.session import run_dir
 from tabulark.sources.tables import read_table
 
 #: Sets below this size also index what each segment is without one of its elements: they have too few to fill many segments.
 DELETIONS_BELOW = 64
-#: Members of a bucket that one block holds, and members that one task compares.
-BLOCK, TASK = 2048, 50_000
+#: Members of a bucket that one block holds, members that one task compares, and rows indexed at once.
+BLOCK, TASK, ROWS = 2048, 50_000, 256
 
 PROBE, WHOLE = 1, 2
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], dtype=np.uint64)
+#: A number for each byte, the same for A-Z as for a-z, and 0 for white space.
+_BYTES = np.random.default_rng(13).integers(1, 1 << 63, 256, dtype=np.uint64)
+_BYTES[ord("A") : ord("Z") + 1] = _BYTES[ord("a") : ord("z") + 1]
+_BYTES[[0x20, *range(0x09, 0x0E)]] = 0
 
 
 class Band(NamedTuple):
@@ -76,6 +78,27 @@ def _mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def ngrams(text: pa.Buffer | bytes | None, words: int) -> np.ndarray:
+    """Sorted distinct 64-bit hashes of the runs of ``words`` words in a UTF-8 text, case of A-Z aside.
+
+    A text with fewer words has its whole sequence as one run; one without words has none. Words are
+    hashed where they stand, all at once: numbers of their bytes times powers of an odd number, added up.
+    """
+    values = _BYTES[np.frombuffer(text or b"", np.uint8)]
+    edges = np.flatnonzero(np.diff(values != 0, prepend=False, append=False))
+    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+    if not len(starts):
+        return np.empty(0, np.uint64)
+    powers = np.cumprod(np.full(lengths.max(), _ODD[0]), dtype=np.uint64)
+    letters = values[values != 0] * powers[np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)]
+    hashes = _mix(np.add.reduceat(letters, np.cumsum(lengths) - lengths))
+    width = min(words, len(hashes))
+    runs = np.full(len(hashes) - width + 1, width, np.uint64)
+    for at in range(width):
+        runs = _mix(runs * _ODD[0] + hashes[at : at + len(runs)] * _ODD[1])
+    return np.unique(runs)
+
+
 def signatures(elements: np.ndarray, percent: int) -> np.ndarray:
     """The keys under which a sorted set of hashes meets all sets linked to it.
 
@@ -128,12 +151,13 @@ def may_link(left: int, left_size: int, right: int, right_size: int, percent: in
 
 def _indexed(documents: DataFrame, words: int, percent: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        # Keys take more room than the texts they come from, so only those of some rows are held at once.
+        for batch in (batch.slice(start, ROWS) for batch in batches for start in range(0, len(batch), ROWS)):
             rows = []
             for text in batch.column("text"):
-                own = shingle_hashes(text.as_py(), words)
+                own = ngrams(text.as_buffer(), words)
                 rows.append((len(own), parities(own), signatures(own, percent)) if len(own) else (0, None, None))
-            counts, bits, found = zip(*rows, strict=True) if rows else ((), (), ())
+            counts, bits, found = zip(*rows, strict=True)
             columns = [pa.array(counts, pa.int64()), pa.array(bits, pa.binary()), pa.array(found, pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names=["doc_id", "n_shingles", "bits", "signatures"])
 
@@ -169,16 +193,24 @@ def _linked(pairs: DataFrame, firsts: DataFrame, documents: DataFrame, words: in
         pairs = pairs.join(texts.select(F.col("doc_id").alias(side), F.col("text").alias(f"{side}_text")), side)
 
     @F.arrow_udf("boolean")
-    def link(a_texts: pa.Array, b_texts: pa.Array) -> pa.Array:
-        shingles = functools.lru_cache(maxsize=64)(lambda text: shingle_hashes(text, words))
+    def link(*columns: pa.Array) -> pa.Array:
+        known: dict[int, np.ndarray] = {}
+
+        def elements(doc_id: pa.Scalar, text: pa.Scalar) -> np.ndarray:
+            if doc_id.as_py() not in known:
+                if len(known) >= 64:
+                    known.clear()
+                known[doc_id.as_py()] = ngrams(text.as_buffer(), words)
+            return known[doc_id.as_py()]
+
         found = []
-        for a, b in zip(a_texts, b_texts, strict=True):
-            left, right = shingles(a.as_py()), shingles(b.as_py())
+        for a, a_text, b, b_text in zip(*columns, strict=True):
+            left, right = elements(a, a_text), elements(b, b_text)
             shared = len(np.intersect1d(left, right, assume_unique=True))
             found.append(100 * shared >= percent * (len(left) + len(right) - shared))
         return pa.array(found, pa.bool_())
 
-    return pairs.where(link("a_text", "b_text")).select("a", "b").distinct()
+    return pairs.where(link("a", "a_text", "b", "b_text")).select("a", "b").distinct()
 
 
 def _nearest(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -189,13 +221,13 @@ def _nearest(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     for side in ("a", "b"):
         pairs = pairs.join(sets.select(F.col("doc_id").alias(side), F.col("n_shingles").alias(f"{side}_size"), F.col("bits").alias(f"{side}_bits")), side)
 
-    @F.pandas_udf("boolean")
-    def possible(a_bits: pd.Series, a_size: pd.Series, b_bits: pd.Series, b_size: pd.Series) -> pd.Series:
+    @F.arrow_udf("boolean")
+    def possible(*columns: pa.Array) -> pa.Array:
         checked = []
-        for a, n, b, m in zip(a_bits, a_size, b_bits, b_size, strict=True):
+        for a, n, b, m in zip(*(column.to_pylist() for column in columns), strict=True):
             width = min(len(a), len(b))
             checked.append(may_link(folded(a, width), n, folded(b, width), m, percent))
-        return pd.Series(checked, dtype=bool)
+        return pa.array(checked, pa.bool_())
 
     return pairs.where(possible("a_bits", "a_size", "b_bits", "b_size")).select("a", "b")
 

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import re
 from itertools import combinations
 
 import numpy as np
@@ -66,3 +67,13 @@ def test_linked_sets_always_meet():
             bits = [ngram_join.parities(own) for own in (left, right)]
             width = min(map(len, bits))
             assert ngram_join.may_link(ngram_join.folded(bits[0], width), len(left), ngram_join.folded(bits[1], width), len(right), 80)
+
+
+def test_ngrams_are_the_distinct_runs_of_words():
+    draw = random.Random(2)
+    for text in ["", " \n", "a", "A\x00b a\x0bB c", "É é É é", "x" * 5000, *(" ".join(draw.choices(["a", "b", "ab", "Ab", "\tba", "é"], k=k)) for k in range(60))]:
+        words = re.findall(r"[^\x20\x09-\x0D]+", "".join(c.lower() if c.isascii() else c for c in text))
+        runs = {tuple(words[i : i + 3]) for i in range(max(len(words) - 2, 1))} if words else set()
+        assert len(ngram_join.ngrams(text.encode(), 3)) == len(runs)
+    same = [ngram_join.ngrams(text, 3).tolist() for text in (b"One two  three four", b"one TWO\nthree four ", b"one two three fou r")]
+    assert same[0] == same[1] != same[2]
