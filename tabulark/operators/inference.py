@@ -65,16 +65,15 @@ def welch_ttest(df: DataFrame, measure: Column, in_cohort1: Column, group_cols:
 
 
 def welch_ttest_columns(df: DataFrame, columns: Sequence[str], in_cohort1: Column, name_col: str = "variable") -> DataFrame:
-    """Welch's t-test for several measures: all their moments are aggregates of one pass over the rows."""
-    cohorts = {"1": in_cohort1, "2": ~in_cohort1}
+    """Welch's t-test for several measures: one pass over the rows gives the moments of all of them in each cohort."""
     kinds = {"n": F.count, "mean": F.avg, "var": F.var_samp}
-    moments = {
-        (c, kind + side): of(F.when(cohort, as_measure(F.col(c)))).alias(f"{kind}{side}_{at}")
-        for at, c in enumerate(columns) for side, cohort in cohorts.items() for kind, of in kinds.items()
-    }
-    names = [kind + side for side in cohorts for kind in kinds]
-    rows = [F.struct(F.lit(c).alias(name_col), *[F.col(f"{name}_{at}").alias(name) for name in names]) for at, c in enumerate(columns)]
-    return welch_from_moments(df.agg(*moments.values()).select(F.inline(F.array(*rows))), [name_col])
+    moments = [of(as_measure(F.col(c))).alias(f"{kind}_{at}") for at, c in enumerate(columns) for kind, of in kinds.items()]
+    cells = F.array(*[F.struct(F.lit(c).alias(name_col), *[F.col(f"{kind}_{at}").alias(kind) for kind in kinds]) for at, c in enumerate(columns)])
+    # From here on there is a row for each measure and cohort.
+    found = df.groupBy(in_cohort1.alias("_c1")).agg(*moments).select("_c1", F.inline(cells)).groupBy(name_col).agg(
+        *[F.max(F.when(F.col("_c1") == F.lit(side == 1), F.col(kind))).alias(f"{kind}{side}") for side in (1, 2) for kind in kinds]
+    )
+    return welch_from_moments(found.na.fill(0, ["n1", "n2"]), [name_col])
 
 
 def welch_from_sums(sums: DataFrame, keep: Sequence[str]) -> DataFrame:
