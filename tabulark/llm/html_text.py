@@ -20,10 +20,12 @@ from tabulark.sources.tables import read_table
 
 #: Elements whose content is no text of the page.
 _UNSEEN = "script|style|noscript|template|textarea|select|button|svg|math|iframe|object|canvas|title|audio|video"
-#: An open quote or bracket can't make a search run to the end again and again: what a tag may hold is bounded.
+#: Attributes up to the end of a tag, of any number and length. A ``>`` or ``<`` in a quoted value belongs to the value.
+_ATTRIBUTES = r"""(?:[^<>=]++|=\s*+(?:"[^"]*+"|'[^']*+')|=)*+"""
+#: A tag that never ends is taken up to the next one, so every character is looked at once however broken a page is.
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<unseen>{_UNSEEN})(?=[\s/>])[^<>]*(?:/>|>.*?(?:</(?P=unseen)\s*>|\Z))"
-    r"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<rest>(?:[^<>\"']+|\"[^\"<]*\"|'[^'<]*'|\"[^\"]{0,2000}\"|'[^']{0,2000}'){0,200}+)>|<[!?/][^<>]*>",
+    rf"<!--.*?(?:-->|\Z)|<(?P<unseen>{_UNSEEN})(?=[\s/>]){_ATTRIBUTES}>(?:(?<=/>)|.*?(?:</(?P=unseen)\s*>|\Z))"
+    rf"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*+)(?P<rest>{_ATTRIBUTES})(?P<end>>?)|<[!?/][^<>]*>",
     re.IGNORECASE | re.DOTALL,
 )
 _NAMES = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
@@ -34,15 +36,24 @@ BLOCKS = CONTAINERS | frozenset(
     "p br hr h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot tr th caption pre blockquote figure figcaption address "
     "details summary head".split()
 )
-#: Elements beside the article, and words in their class, id or role that say the same of others.
-ASIDE_TAGS = frozenset("nav aside footer form menu dialog".split())
-ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|advertising|sponsor(?:ed)?|promo|banners?|cookies?|consent|gdpr|notices?|popup|modal|"
-    r"nav|navbar|navigation|menus?|breadcrumbs?|sidebars?|side|footer|masthead|site-?header|page-?header|comments?|disqus|replies|respond|"
-    r"shar(?:e|ing)|social|related|recommended|newsletter|subscri(?:be|ption)|signup|login|search|pagination|pager|widgets?|complementary|contentinfo)"
-    r"(?=$|[\s_-]|\d)",
-    re.IGNORECASE,
+#: Elements beside the article.
+ASIDE_TAGS = frozenset("nav aside footer menu dialog".split())
+
+
+def _words(words: str) -> re.Pattern:
+    return re.compile(rf"(?:^|[_-])(?:{words})(?=$|[_-]|\d)", re.IGNORECASE)
+
+
+#: Words in the class, id or role of elements beside the article: what readers wrote, what never is an article,
+#: and what may also name the layout or the topic of one.
+COMMENT_NAMES = _words("comments?|disqus|replies|respond")
+NOTICE_NAMES = _words("ads?|adverts?|advertisements?|advertising|sponsor(?:ed)?|promo|banners?|cookies?|consent|gdpr|notices?|popup|modal")
+LAYOUT_NAMES = _words(
+    "nav|navbar|navigation|menus?|breadcrumbs?|sidebars?|side|footer|masthead|site-?header|page-?header|shar(?:e|ing)|social|related|"
+    "recommended|newsletter|subscri(?:be|ption)|signup|login|search|pagination|pager|widgets?|complementary|contentinfo"
 )
+#: Names that begin so tell what a page has or is about, not what the element is.
+_MODIFIER = re.compile(r"(?:has|no|with|without|is|category|tag|topic)[_-]", re.IGNORECASE)
 _VARIABLE = re.compile(r"[\w-]*\d[\w-]*")
 HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 
@@ -51,21 +62,66 @@ class Page:
     """The text blocks of a page, each with its container; containers know their parent and path."""
 
     def __init__(self, html: str):
-        self.parent, self.path, self.aside = [-1], [""], [False]
+        self.parent, self.path, self.tag = [-1], [""], [""]
+        self.doubt = [""]  # why a container may lie beside the article: "always", "notice", "layout" or not at all
         self.blocks: list[tuple[int, str, int]] = []  # container, text, characters of it that are links
+        self.headed: set[int] = set()  # containers with the page's headline
         self._read(html)
+        self.aside = self._find_asides()
 
     def _open(self, tag: str, rest: str, above: int) -> int:
         names = {found[0].lower(): "".join(found[1:]) for found in _NAMES.findall(rest)} if "=" in rest else {}
-        # An article may have a header of its own, with its headline; right below the body it is the site's.
-        site_header = tag == "header" and re.fullmatch(r"(?:>html[^>]*)?(?:>body[^>]*)?", self.path[above])
-        aside = tag in ASIDE_TAGS or bool(site_header) or (tag not in ("html", "body") and any(map(ASIDE_NAMES.search, names.values())))
         classes = ".".join(sorted(_VARIABLE.sub("", names.get("class", "").lower()).split()))
         self.parent.append(above)
         self.path.append(f"{self.path[above]}>{tag}" + ("." + classes if classes else ""))
-        self.aside.append(self.aside[above] or aside)
+        self.tag.append(tag)
+        self.doubt.append(self._doubt(tag, [name for value in names.values() for name in value.split() if not _MODIFIER.match(name)], above))
         return len(self.parent) - 1
 
+    def _doubt(self, tag: str, names: list[str], above: int) -> str:
+        # An article may have a header of its own, with its headline; right below the body it is the site's.
+        if tag in ASIDE_TAGS or (tag == "header" and self.tag[above] in ("", "html", "body")):
+            return "always"
+        if tag in ("html", "body", "main"):
+            return ""
+        if any(map(COMMENT_NAMES.search, names)) or (tag != "article" and any(map(NOTICE_NAMES.search, names))):
+            return "notice"
+        return "layout" if tag == "form" or (tag != "article" and any(map(LAYOUT_NAMES.search, names))) else ""
+
+    def _find_asides(self) -> list[bool]:
+        """Which containers lie beside the article.
+
+        A name alone can't discard the article: a container named like a notice or comment stays if the
+        headline or the page's ``main`` is in it, and one named after a part of the layout, or a form, if it
+        holds most of the running text and the ``article`` or ``main`` of the page, where there is one.
+        """
+        numbers = range(len(self.parent))
+        if not any(self.doubt):
+            return [False] * len(self.parent)
+        running, core = [0] * len(self.parent), [tag in ("article", "main") for tag in self.tag]
+        main = [tag == "main" or at in self.headed for at, tag in enumerate(self.tag)]
+        for at, text, linked in self.blocks:
+            running[at] += max(0, len(text) - linked)
+        for at in reversed(numbers[1:]):
+            above = self.parent[at]
+            main[above] |= main[at]
+            if self.doubt[at] == "layout" or not self.doubt[at] or (self.doubt[at] == "notice" and main[at]):
+                running[above] += running[at]
+                core[above] |= core[at]
+        aside = [False] * len(self.parent)
+        for at in numbers[1:]:
+            match self.doubt[at]:
+                case "always":
+                    own = True
+                case "notice":
+                    own = not main[at]
+                case "layout":
+                    own = 2 * running[at] <= running[0] or core[0] > core[at]
+                case _:
+                    own = False
+            aside[at] = own or aside[self.parent[at]]
+        return aside
+
     def _read(self, html: str) -> None:
         stack: list[tuple[str, int]] = [("", 0)]
         text: list[str] = []
@@ -89,10 +145,15 @@ class Page:
                 add(html[at : found.start()])
             at = found.end()
             tag = (found["tag"] or "").lower()
+            if tag and not found["end"] and "=" not in found["rest"]:
+                add(found[0])  # a "less than" in front of a word
+                continue
             if tag == "a":
                 in_link = not found["close"]
             elif tag in BLOCKS:
                 close_block()
+                if tag == "h1" and not found["close"]:
+                    self.headed.add(stack[-1][1])
                 if tag in CONTAINERS:
                     if not found["close"]:
                         stack.append((tag, self._open(tag, found["rest"], stack[-1][1])))
@@ -111,7 +172,17 @@ class Page:
                 scores[at] += len(text) - min(linked, len(text))
                 if self.parent[at] > 0:
                     scores[self.parent[at]] += (len(text) - min(linked, len(text))) / 2
-        return self.path[max(scores, key=lambda at: (scores[at], -at))] if scores else None
+        if not scores:
+            return None
+        best = max(scores, key=lambda at: (scores[at], -at))
+        above = [best]
+        while self.parent[above[-1]] > 0:
+            above.append(self.parent[above[-1]])
+        # An article in several sections is read as a whole.
+        whole = next((at for tag in ("article", "main") for at in above if self.tag[at] == tag), best)
+        while self.tag[whole] == "section" and self.tag[self.parent[whole]] not in ("", "html", "body"):
+            whole = self.parent[whole]
+        return self.path[whole]
 
     def text(self, path: str | None) -> str:
         """The blocks within all containers of this path, a line each, without those beside the article."""

@@ -20,13 +20,16 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
-#: What people write before a credential, also at the end of a longer name, and the whole value after it
-#: up to a blank, quote or closing mark.
+#: What people write before a credential, also at the end of a longer name, and the whole value after it:
+#: up to the closing quote on its line, or without quotes up to a blank, quote or closing mark.
 CONTEXT = re.compile(
     r"""(?:pass(?:word|wd|phrase|code)?|pwd|credentials?|secret(?:[_-]?key)?|(?:auth|access)[_-]?(?:token|key)|api[_-]?key|private[_-]?key|token)"""
-    r"""["']?\x20*(?:[:=]|\x20is\x20)\x20*["']?([^\s"'<>,;()]{6,})""",
+    r"""["']?\x20*(?:[:=]|(?P<prose>\x20is\x20))\x20*"""
+    r"""(?:"(?P<double>(?:[^"\\\n]|\\.)++)"|'(?P<single>(?:[^'\\\n]|\\.)++)'|["']?(?P<bare>[^\s"'<>,;()]{6,}))""",
     re.IGNORECASE | re.ASCII,
 )
+#: A word of running text, which a quoted value of several words may hold.
+_PROSE_WORD = re.compile(r"(?:(?<=\s)|^)[^\W\d_]+(?:['’-][^\W\d_]+)*[.,:;!?]*(?=\s|$)")
 
 #: Words that passwords are often made of, the most common first.
 PASSWORD_WORDS = (
@@ -65,16 +68,22 @@ def _brute_force(character: str) -> float:
 def guess_cost(value: str, enough: float = math.inf) -> float:
     """log10 of the guesses that find ``value`` if it is put together in the cheapest way.
 
-    Parts can be a known word (its rank, more with capitals or digits for letters), a date, a repeat
-    of the part before, a walk along the keyboard, or single characters by brute force. ``cost[end]``
-    is the cheapest way to make the first ``end`` characters; each further part costs a factor of 2
-    for the order of parts. Work grows with the length times the longest part of 64 characters, and
-    ends once no way to go on can cost less than ``enough``.
+    Parts can be a known word (its rank, more with capitals or digits for letters), a date, a walk along
+    the keyboard, one character over and over, the up to 32 characters before once or more often again, or
+    single characters by brute force. ``cost[end]`` is the cheapest way to make the first ``end``
+    characters; each further part costs a factor of 2 for the order of parts. Repeats may be of any
+    length and other parts up to 64 characters, so work grows with the length. It ends once no way to go
+    on can cost less than ``enough``.
     """
     lower = value.lower() if value.isascii() else value  # some letters have a lower case of two characters
     plain = lower.translate(_PLAIN)
     cost = [0.0] + [math.inf] * len(value)
+    # For each length, and each of the last ends, the cheapest start from which on the text only repeats that many characters.
+    repeats = [[math.inf] * length for length in range(33)]
+    same = 0  # where the stretch of the latest character starts
     for end in range(1, len(value) + 1):
+        if lower[end - 1] != lower[same]:
+            same = end - 1
         cost[end] = cost[end - 1] + _brute_force(value[end - 1])
 
         def part(start: int, own: float, end: int = end) -> None:
@@ -91,10 +100,16 @@ def guess_cost(value: str, enough: float = math.inf) -> float:
                 part(start, math.log10(len(_WALKS) * 10 * length))
             if text == text[0] * length:
                 part(start, _brute_force(text[0]) + math.log10(length))
+        if end - same > 64:
+            part(same, _brute_force(lower[same]) + math.log10(end - same))
         for length in range(2, min(32, end // 2) + 1):
+            own, at = repeats[length], end % length
             if lower[end - length : end] == lower[end - 2 * length : end - length]:
-                part(end - length, math.log10(2 * length))
-        if cost[end] >= enough and min(cost[max(0, end - 63) : end + 1]) >= enough:
+                own[at] = min(own[at], cost[end - length])
+                cost[end] = min(cost[end], own[at] + math.log10(2 * length) + math.log10(2))
+            else:
+                own[at] = math.inf
+        if cost[end] >= enough and min(cost[same], *cost[max(0, end - 63) : end + 1]) >= enough and min(map(min, repeats[2:])) >= enough:
             return cost[end]
     return cost[-1]
 
@@ -114,10 +129,15 @@ def find_secrets(text: str | None, min_guesses: float = 10.0) -> list[Span]:
     if ":" in text or "=" in text:
         spans += [Span("assign", *found.span()) for found in ASSIGN.finditer(text) if len(found[2]) >= 6]
     for found in CONTEXT.finditer(text):
-        value = found[1].rstrip(".:!?")
-        cost = guess_cost if len(value) <= 256 else guess_cost.__wrapped__  # long values would fill the cache
-        if len(value) >= 6 and cost(value, min_guesses) >= min_guesses:
-            spans.append(Span("guess", found.start(1), found.start(1) + len(value)))
+        kind = found.lastgroup
+        value = found[kind]
+        if found["prose"] and kind == "bare":
+            value = value.rstrip(".:!?")  # the end of the sentence
+        # Words of a quoted sentence are no secret, however many they are.
+        priced = _PROSE_WORD.sub("", value).strip() if " " in value else value.rstrip(".:!?")
+        cost = guess_cost if len(priced) <= 256 else guess_cost.__wrapped__  # long values would fill the cache
+        if len(priced) >= 6 and cost(priced, min_guesses) >= min_guesses:
+            spans.append(Span("guess", found.start(kind), found.start(kind) + len(value)))
     order = ("assign", "access", "hex", "guess")
     return sorted(spans, key=lambda span: (span.start, order.index(span.kind)))
 

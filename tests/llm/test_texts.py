@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import itertools
+import math
 import random
 
 import pytest
@@ -107,6 +109,67 @@ def test_secrets_in_longer_names_and_of_any_length():
         assert secret_scan.redact(text, secret_scan.find_secrets(text)) == f"x {name}[secret] y"
 
 
+@pytest.mark.parametrize(("text", "clean"), [
+    # All credentials here are made up for the test.
+    ('password="Xk,9;vT(2)q!Lm4" x', 'password="[secret]" x'),
+    ('password = "aB3$ xY9! kL2#"', 'password = "[secret]"'),
+    ("DB_PASSWORD=T7$kq9vLpX! y", "DB_PASSWORD=[secret] y"),
+    ("the password is T7$kq9vLpX. Then", "the password is [secret]. Then"),
+    ("password: " + "*" * 300, "password: " + "*" * 300),
+    ("password: " + "#$" * 300, "password: " + "#$" * 300),
+    ('passphrase: "please choose a phrase of your own, and note it down"',) * 2,
+    ('password="T7$kq9vLpX\n"', 'password="[secret]\n"'),
+])
+def test_secret_values_are_taken_whole(text, clean):
+    assert secret_scan.redact(text, secret_scan.find_secrets(text)) == clean
+
+
+def test_guess_cost_is_that_of_the_cheapest_way_to_cut_a_value():
+    def part(value: str, start: int, end: int) -> float:
+        text, costs = value[start:end], [math.inf]
+        if text in secret_scan.PASSWORD_WORDS:
+            costs.append(math.log10(secret_scan.PASSWORD_WORDS.index(text) + 1))
+        if len(text) > 2 and any(text in row or text in row[::-1] for row in secret_scan.KEYBOARD_ROWS):
+            costs.append(math.log10(len(secret_scan.KEYBOARD_ROWS) * 20 * len(text)))
+        if len(text) > 2 and len(set(text)) == 1:
+            costs.append(math.log10((10 if text.isdigit() else 26) * len(text)))
+        costs += [math.log10(2 * n) for n in range(2, len(text) + 1) if len(text) % n == 0 and n <= start and text == value[start - n : start] * (len(text) // n)]
+        return min(min(costs) + math.log10(2), math.log10(10 if text.isdigit() else 26) if len(text) == 1 else math.inf)
+
+    draw = random.Random(4)
+    for _ in range(150):
+        value = "".join(draw.choices(["a", "b", "7", "abc", "love", "the", "qwe", "77"], k=4))[:10]
+        cuts = [[0, *inner, len(value)] for n in range(len(value)) for inner in itertools.combinations(range(1, len(value)), n)]
+        cheapest = min(sum(part(value, *ends) for ends in itertools.pairwise(cut)) for cut in cuts)
+        assert secret_scan.guess_cost(value) == pytest.approx(cheapest), value
+
+
+STORY = "The story goes on for a while and then some more. " * 3
+
+
+@pytest.mark.parametrize("html", [
+    f'<div class="content has-sidebar"><p>{STORY}</div><div class="sidebar">About</div>',
+    f'<article class="post category-social"><p>{STORY}</article>',
+    f'<article id="search-tips"><p>{STORY}</article><div class="comments"><article>{STORY * 9}</article></div>',
+    f'<form id="page"><div class="menu">Home</div><div class="text"><p>{STORY}</div></form>',
+    f"""<article><div data-x="{'<b>x</b>' * 300}"><p>{STORY}</div></article>""",
+    f"<article><p {' '.join(f'a{i}={chr(34)}{i}>{chr(34)}' for i in range(1500))}>{STORY}</article>",
+    f'<script data-a="<x>">var a = "z"</script><article>{STORY}</article>',
+    f'<div class="cookie-wall"><main><h1>{STORY}</h1></main></div><div class="cookie-notice">{STORY * 5}</div>',
+])
+def test_no_name_or_attribute_costs_an_article_its_text(html):
+    page = html_text.Page(f"<html><body>{html}</body></html>")
+    assert page.text(page.best_path()) == STORY.strip()
+
+
+def test_articles_keep_all_sections_and_notices_are_none():
+    text = lambda html: (page := html_text.Page(html)).text(page.best_path())
+    assert text(f'<article><section class="intro">First</section><section class="text">{STORY}</section></article>') == f"First\n{STORY.strip()}"
+    assert text('<article><h1></h1></article><div class="ad">Buy this</div><div class="sidebar">About me</div>') == ""
+    assert text("<p>a <b and c < d") == "a <b and c < d"
+    assert text('<a ="<a ' * 100_000 + f"><article>{STORY}</article>").endswith(STORY.strip())
+
+
 def test_articles_are_read_where_their_host_has_them(spark):
     page = lambda body, comment: (
         f'<html><head><title>t</title><script>x="</p>"</script></head><body class="page-9"><header>Site</header><nav><a href=/>Home</a></nav>'
