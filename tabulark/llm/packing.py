@@ -29,7 +29,7 @@ from tabulark.session import run_dir
 from tabulark.sources.tables import read_table
 
 #: Ids of a piece are little-endian unsigned 16-bit numbers, those of a sequence a list that any reader takes.
-PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary, task int, nth long"
+PIECE_SCHEMA = "piece int, start long, length long, ids binary, task int, nth long"
 SEQUENCE_SCHEMA = (
     "sequence_id long, ids array<int>, pieces array<struct<doc_id: long, piece: int, start: long, length: long, offset: long>>"
 )
@@ -118,16 +118,19 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> list[Slot]:
     return slots
 
 
-def token_pieces(documents: DataFrame, vocabulary: str, longest: int, end_id: int = 0) -> DataFrame:
+def token_pieces(documents: DataFrame, vocabulary: str, longest: int, end_id: int = 0, keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Token ids of each text (null: none) and the closing ``end_id``, cut into pieces of at most ``longest``.
 
     One row a piece, with the place of its first id in the document, its length and its ids. Only
     longer documents are cut, and only their first piece may then be shorter than ``longest``. A task
-    numbers its pieces of each length from 0 as ``nth``.
+    numbers its pieces of each length from 0 as ``nth``. The whole numbers in ``keys`` come along. A
+    vocabulary with ids beyond 16 bits is refused.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode_text, task, seen = encoder(vocabulary).ids, TaskContext.get().partitionId(), [0] * (longest + 1)
+        if max(encoder(vocabulary).encoding.max_token_value, end_id) >= 2**16:
+            raise ValueError(f"{vocabulary} has token ids beyond 16 bits")
         for batch in batches:
             owners, rows = [], []
             for at, text in enumerate(batch.column("text")):
@@ -139,11 +142,12 @@ def token_pieces(documents: DataFrame, vocabulary: str, longest: int, end_id: in
             kinds = (pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.int64())
             columns = [pa.array(values, kind) for values, kind in zip(zip(*rows, strict=True) if rows else [()] * 6, kinds, strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(owners, pa.int64())), *columns],
-                names=["doc_id", "piece", "start", "length", "ids", "task", "nth"],
+                [*[batch.column(key).take(pa.array(owners, pa.int64())) for key in keys], *columns],
+                names=[*keys, "piece", "start", "length", "ids", "task", "nth"],
             )
 
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(encode, PIECE_SCHEMA)
+    schema = ", ".join([*[f"{key} long" for key in keys], PIECE_SCHEMA])
+    return documents.select(*[F.col(key).cast("long").alias(key) for key in keys], "text").mapInArrow(encode, schema)
 
 
 def write_first_ranks(found: DataFrame, folder: str, capacity: int) -> None:
@@ -242,6 +246,45 @@ def pack(documents: DataFrame, folder: str, vocabulary: str, capacity: int = 204
     return spark.read.parquet(f"{folder}/sequences")
 
 
+def pack_stretch(pieces_of: pa.Table, capacity: int) -> pa.RecordBatch:
+    """Pack the pieces of one stretch, given in their order; sequences are numbered by the first piece in them."""
+    length = pieces_of.column("length").to_numpy()
+    by_length = np.argsort(length, kind="stable")
+    lengths, firsts, counts = np.unique(length[by_length], return_index=True, return_counts=True)
+    rank = np.empty(len(length), np.int64)
+    rank[by_length] = np.arange(len(length)) - np.repeat(firsts, counts)
+    sequence, offset = find_places(plan_sequences(dict(zip(lengths.tolist(), counts.tolist(), strict=True)), capacity), length, rank)
+    _, first_piece, own = np.unique(sequence, return_index=True, return_inverse=True)
+    numbers = np.argsort(np.argsort(first_piece))[own] + (pieces_of.column("stretch")[0].as_py() << 20)
+    placed = pieces_of.append_column("sequence_id", pa.array(numbers)).append_column("offset", pa.array(offset))
+    return join_pieces(placed.take(pa.array(np.lexsort((offset, numbers)))))
+
+
+def pack_in_order(documents: DataFrame, vocabulary: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
+    """Pack documents (doc_id, text, stretch, place) so that sequences follow their order.
+
+    The rows are those of :func:`pack`. Documents of one ``stretch`` (a number below 2**43) are packed
+    among themselves, and ``sequence_id`` goes up with the stretches and, within one, with the ``place`` of
+    a sequence's first document. A stretch meets in one task, so it should be some thousand documents at most.
+    """
+    found = token_pieces(documents, vocabulary, capacity, end_id, ("doc_id", "stretch", "place")).drop("task", "nth")
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest: list[pa.RecordBatch] = []
+        for batch in batches:
+            ends = np.flatnonzero(np.diff(batch.column("stretch").to_numpy())) + 1
+            for start, end in zip([0, *ends], [*ends, batch.num_rows], strict=True):
+                part = batch.slice(start, end - start)
+                if part.num_rows and rest and rest[0].column("stretch")[0] != part.column("stretch")[0]:
+                    yield pack_stretch(pa.Table.from_batches(rest), capacity)
+                    rest = []
+                rest += [part] * (part.num_rows > 0)
+        if rest:
+            yield pack_stretch(pa.Table.from_batches(rest), capacity)
+
+    return found.repartition("stretch").sortWithinPartitions("stretch", "place", "piece").mapInArrow(fill, SEQUENCE_SCHEMA)
+
+
 def piece_digests(sequences: DataFrame) -> DataFrame:
     """Where each piece lies in packed sequences, with the CRC-32 of its ids there as 32-bit numbers."""
 

@@ -183,22 +183,27 @@ def test_articles_are_read_where_their_host_has_them(spark):
     assert {(i, text) for i, text, _ in found} == texts and all(n == len(text) for _, text, n in found) and len(found) == 9
 
 
-@pytest.mark.parametrize("weights", [{"a": 1}, {"a": 5, "b": 3, "c": 2}, {"a": 0.001, "b": 70, "c": 13.3, "d": 9}])
-def test_schedules_stay_within_a_block_of_the_weights(weights):
-    slots = mixing.slots_of_weights(weights, 200)
-    plan = mixing.schedule(slots)
-    assert sorted(slot for own in plan.values() for slot in own) == list(range(200))
-    for source, own in plan.items():
-        for end in range(201):
-            assert abs(sum(slot < end for slot in own) - end * slots[source] / 200) < 1
+@pytest.mark.parametrize("weights", [
+    {"a": 1}, {"a": 5, "b": 3, "c": 2}, {"a": 0.001, "b": 70, "c": 13.3, "d": 9}, {str(i): 1 + (i * 7919 % 1009) ** 1.37 for i in range(1000)}
+])
+def test_sources_stay_within_a_block_of_their_exact_weights(spark, weights):
+    total, slots = sum(weights.values()), 40_000
+    rows = [(source, path, int(slots * weights[source] / total) + 3) for source, path in mixing.merges(weights).items()]
+    plan = spark.createDataFrame(rows, "source string, path array<struct<first: boolean, own: long, both: long>>, blocks int")
+    plan = plan.select("source", "path", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks").cast("long"))).alias("block"))
+    found = plan.select("source", "block", mixing.slot("path", "block").alias("slot")).where(f"slot < {slots}").toPandas()
+    assert sorted(found["slot"]) == list(range(slots))  # every slot is taken once
+    share = found["source"].map(weights) / total
+    # Blocks are half of what the mix promises to keep to.
+    assert (found["block"] - found["slot"] * share).abs().max() < 2 and (found["block"] + 1 - (found["slot"] + 1) * share).abs().max() < 2
 
 
 def test_mixing_keeps_every_document(spark):
     rows = [(i, "x" * (i % 50), "big" if i % 3 else "small", i) for i in range(900)] + [(None, None, None, 0), (5, "x" * 5, "big", 5)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, source string, block int")
-    found = mixing.mix_sources(documents, {"big": 1, "small": 1}, 0.1, block_chars=500, period=21).toPandas()
+    found = mixing.mix_sources(documents, {"big": 1, "small": 1}, 0.1, block_chars=500).toPandas()
     assert len(found) == len(rows)
-    start = found[found["position"] < 21].groupby("source", dropna=False)["text"].apply(lambda own: own.str.len().sum())
+    start = found[found["position"] < 40].groupby("source", dropna=False)["text"].apply(lambda own: own.str.len().sum())
     assert abs(start["big"] - start["small"]) < 500 + 50
     assert mixing.mix_sources(documents.limit(0), {}, 1.0).count() == 0
 
