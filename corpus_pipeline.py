@@ -11,13 +11,18 @@ from pyspark.sql import functions as F
 
 from tabulark.llm.mixing import mix_sources, source_weights
 from tabulark.llm.near_duplicates import near_duplicates
-from tabulark.llm.packing import pack
+from tabulark.llm.packing import pack_in_order
 from tabulark.llm.quality import judge, language_references
 from tabulark.llm.secret_scan import redacted
 from tabulark.llm.tokens import vocabulary_path
 from tabulark.session import run_dir
 from tabulark.sources.tables import read_table
 
+#: Documents that are packed among themselves: enough to fill sequences, and few against the whole mix.
+STRETCH_ROWS = 1000
+#: How much text of a source the mix may be ahead of its weight or behind it.
+BLOCK_CHARS = 1_000_000
+
 
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules, unchanged."""
@@ -37,12 +42,18 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents in the order of the mix: read from the first file on, sources keep to their weights."""
-    return mix_sources(docs, *source_weights(docs)).orderBy("position", "within").select(docs.columns)
+    return mix_sources(docs, *source_weights(docs), BLOCK_CHARS).orderBy("position", "within").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The training sequences with their token ids and the documents these come from."""
-    return pack(docs, run_dir(spark, "packed_sequences"), vocabulary_path())
+    """The training sequences with their token ids and the documents these come from.
+
+    They follow the order in which the files of ``docs`` hold the documents, so ``sequence_id`` keeps to the mix.
+    """
+    part = F.coalesce(F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).try_cast("long"), F.lit(0))
+    row = F.col("_metadata.row_index")
+    in_order = docs.select("doc_id", "text", (part * 2**20 + F.floor(row / STRETCH_ROWS)).alias("stretch"), row.alias("place"))
+    return pack_in_order(in_order, vocabulary_path())
 
 
 STAGES = [
