@@ -15,12 +15,18 @@ from tabulark.sources.tables import read_table
 PREFIX = ["length", "prefix_a", "prefix_b"]
 
 
+def rendered_turns(conversations: DataFrame) -> DataFrame:
+    """(conv_id, turn, role, text) as texts show them: no nulls, and no ``<|`` that could end a turn."""
+    safe = lambda name, default: F.replace(F.coalesce(name, F.lit(default)), F.lit("<|"), F.lit("< |"))
+    return conversations.select("conv_id", "turn", safe("role", "unknown").alias("role"), safe("text", "").alias("text"))
+
+
 def turn_prefixes(conversations: DataFrame) -> DataFrame:
     """(conv_id, length, prefix_a, prefix_b, last): two 64-bit hashes of the first ``length`` turns, for every length.
 
-    Each turn is hashed together with its place, so a running XOR tells any two orders apart.
+    Each turn is hashed as it is rendered, together with its place, so a running XOR tells any two orders apart.
     """
-    turns = conversations.select(
+    turns = rendered_turns(conversations).select(
         "conv_id", "turn", F.xxhash64(F.lit(1), "role", "text").alias("a"), F.xxhash64(F.lit(2), "text", "role").alias("b")
     ).distinct()
     in_order = Window.partitionBy("conv_id").orderBy("turn", "a", "b")
@@ -54,11 +60,9 @@ def render_chats(conversations: DataFrame) -> DataFrame:
     conversation is one text, so its turns meet in one task, and only they do.
     """
     kept = longest_conversations(conversations)
-    safe = lambda name, default: F.replace(F.coalesce(name, F.lit(default)), F.lit("<|"), F.lit("< |"))
-    turns = conversations.select("conv_id", "turn", safe("role", "unknown").alias("role"), safe("text", "").alias("text"))
     line = lambda turn: F.concat(F.lit("<|im_start|>"), turn["role"], F.lit("\n"), turn["text"], F.lit("<|im_end|>\n"))
     return (
-        turns.join(kept, "conv_id")
+        rendered_turns(conversations).join(kept, "conv_id")
         .groupBy("conv_id", "n_turns", "copies")
         .agg(F.array_sort(F.collect_set(F.struct("turn", "role", "text"))).alias("turns"))
         .select("conv_id", "n_turns", "copies", F.array_join(F.transform("turns", line), "").alias("chat"))

@@ -220,6 +220,15 @@ def test_only_the_longest_snapshots_stay(spark):
     )
 
 
+def test_conversations_with_nulls_are_equal_if_their_texts_are(spark):
+    # Made-up chat turns.
+    rows = [(1, 0, "user", None), (2, 0, None, "user"), (3, 0, "user", ""), (4, 0, None, None), (4, 1, "user", "x" * 500_000), (5, 0, "unknown", "")]
+    conversations = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    found = {r.conv_id: (r.n_turns, r.copies) for r in chat.render_chats(conversations).collect()}
+    assert found == {1: (1, 2), 2: (1, 1), 4: (2, 1)}
+    assert chat.render_chats(conversations.limit(0)).count() == 0
+
+
 def test_spot_signatures_follow_common_words(spark):
     rows = [(1, "The quick fox is a brown animal"), (2, "the QUICK, fox is a brown animal!"), (3, "quick fox"), (4, None), (5, "..."), (6, "the quick fox jumps " * 9000)]
     found = spot_signatures.with_signatures(spark.createDataFrame(rows, "doc_id long, text string"))
