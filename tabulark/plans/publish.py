@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tabulark.functions.labels import encode_label
 from tabulark.functions.text import strip_unicode_space
-from tabulark.operators import quality as QO
 from tabulark.plans.quality import NORMALIZE_TEXT_FIELDS_SQL
 from tabulark.schema import CENSUS_COLUMNS, TEXT_COLUMNS
 from tabulark.session import run_dir, table_tag
@@ -83,17 +82,45 @@ WHERE {' AND '.join(f'{c} IS NOT NULL' for c in CENSUS_COLUMNS)} GROUP BY ALL
 """
 
 
-def single_differences(entries: DataFrame, same: str, columns: list[str], entry_id: str) -> DataFrame:
+def single_differences(records: DataFrame, same: str, columns: list[str], entry_id: str, compared: int = 5000) -> DataFrame:
     """Pairs of distinct rows that agree in ``same`` and in all of ``columns`` but one; nulls equal nulls.
 
-    Rows whose ``same`` value no other row has are left out first. Each of the rest is listed once for each
-    column, under all its other values, so that pairs meet by an equal key and no two rows are compared in vain.
+    Rows equal in ``same`` and ``columns`` are one entry, known by its smallest ``entry_id``. Rows are dealt out
+    once, by ``same``, and entries that share it are compared with each other there. A value with more than
+    ``compared`` rows would take too many comparisons: its entries are listed by what they agree in instead.
     """
-    shared = entries.groupBy(F.struct(same).alias("_same")).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("_same")
-    entries = entries.withColumn("_same", F.struct(same)).join(shared, "_same", "left_semi")
-    others = lambda c: F.struct(*[F.col(x).cast("string").alias(f"k{at}") for at, x in enumerate([same, *[x for x in columns if x != c]])])
+    records = records.select(F.struct(same).alias("_same"), *columns, F.col(entry_id).alias("id"))
+    large = F.broadcast(records.groupBy("_same").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > compared).select("_same"))
+    entries = lambda rows: rows.groupBy("_same", *columns).agg(F.min("id").alias("id"))
+    few = entries(records.join(large, "_same", "left_anti").repartition("_same"))
+    many = entries(records.join(large, "_same", "left_semi"))
+    return _compared_pairs(few, columns, entry_id).unionByName(_listed_pairs(many, columns, entry_id))
+
+
+def _compared_pairs(entries: DataFrame, columns: list[str], entry_id: str) -> DataFrame:
+    """Single differences between all entries with an equal ``_same``.
+
+    One difference leaves either the even or the odd columns equal, so most pairs are told apart by two numbers.
+    """
+    # A null adds nothing to a hash, so whether there is one is hashed too.
+    digest = lambda names: F.xxhash64(*[part for c in names for part in (F.col(c).isNull(), F.col(c))])
+    entries = entries.withColumns({"_even": digest(columns[::2]), "_odd": digest(columns[1::2])})
+    a, b = entries.alias("a"), entries.alias("b")
+    differs = {c: ~F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in columns}
+    close = (F.col("a._even") == F.col("b._even")) | (F.col("a._odd") == F.col("b._odd"))
+    single = sum((d.cast("int") for d in differs.values()), F.lit(0)) == 1
+    pairs = a.join(b, (F.col("a._same") == F.col("b._same")) & (F.col("a.id") < F.col("b.id")) & close & single)
+    text = lambda side, c: F.col(f"{side}.{c}").cast("string")
+    found = [F.when(d, F.struct(F.lit(c).alias("column_name"), text("a", c).alias("value_a"), text("b", c).alias("value_b"))) for c, d in differs.items()]
+    pairs = pairs.select(F.col("a.id").alias(f"{entry_id}_a"), F.col("b.id").alias(f"{entry_id}_b"), F.coalesce(*found).alias("_found"))
+    return pairs.select(f"{entry_id}_a", f"{entry_id}_b", "_found.*")
+
+
+def _listed_pairs(entries: DataFrame, columns: list[str], entry_id: str) -> DataFrame:
+    """The same pairs, from entries listed once for each column under all their other values, so that no two are compared in vain."""
+    others = lambda c: F.struct("_same", *[F.col(x).cast("string").alias(f"k{at}") for at, x in enumerate(x for x in columns if x != c)])
     without = lambda c: F.struct(F.lit(c).alias("column_name"), others(c).alias("key"), F.col(c).cast("string").alias("value"))
-    listed = entries.select(F.col(entry_id).alias("id"), F.inline(F.array(*map(without, columns))))
+    listed = entries.select("id", F.inline(F.array(*map(without, columns))))
     left, right = (listed.withColumnsRenamed({"id": f"{entry_id}_{side}", "value": f"value_{side}"}) for side in "ab")
     pairs = left.join(right, ["column_name", "key"]).where(F.col(f"{entry_id}_a") < F.col(f"{entry_id}_b"))
     return pairs.select(f"{entry_id}_a", f"{entry_id}_b", "column_name", "value_a", "value_b")
@@ -101,9 +128,7 @@ def single_differences(entries: DataFrame, same: str, columns: list[str], entry_
 
 def find_reentry_errors(spark: SparkSession, location: str) -> DataFrame:
     """Pairs of census entries with one survey weight that differ in a single other field: forms entered again with an error."""
-    entries = QO.combination_groups(tables.census_records(spark, location), CENSUS_COLUMNS, "record_id")
-    entries = entries.select(F.col("first_record_id").alias("record_id"), *CENSUS_COLUMNS)
-    return single_differences(entries, "fnlwgt", [c for c in CENSUS_COLUMNS if c != "fnlwgt"], "record_id")
+    return single_differences(tables.census_records(spark, location), "fnlwgt", [c for c in CENSUS_COLUMNS if c != "fnlwgt"], "record_id")
 
 
 _OTHERS = [c for c in CENSUS_COLUMNS if c != "fnlwgt"]

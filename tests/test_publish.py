@@ -34,3 +34,22 @@ def test_pairs_that_differ_in_one_field(spark):
     entries = spark.createDataFrame(rows, "id long, same long, u string, v long")
     found = {tuple(r) for r in single_differences(entries, "same", ["u", "v"], "id").collect()}
     assert found == {(1, 2, "v", "1", None), (1, 3, "u", "a", "b"), (2, 7, "u", "a", None), (5, 6, "u", None, "a")}
+
+
+def test_pairs_are_the_same_however_many_entries_share_a_value(spark):
+    rows = [(at, None if at % 3 else at % 2, at % 4 or None, str(at % 5), at // 40) for at in range(200)]
+    entries = spark.createDataFrame([*rows, *[(at + 500, *rest) for at, *rest in rows[:20]]], "id long, same long, u long, v string, w long")
+    compared, listed = ({tuple(r) for r in single_differences(entries, "same", ["u", "v", "w"], "id", compared=n).collect()} for n in (10_000, 0))
+    first = {row[1:]: row[0] for row in reversed(rows)}
+    expected = {
+        (a, b) for x, a in first.items() for y, b in first.items()
+        if a < b and x[0] == y[0] and sum(p != q for p, q in zip(x[1:], y[1:], strict=True)) == 1
+    }
+    assert compared == listed and {pair[:2] for pair in compared} == expected and len(compared) == len(expected)
+
+
+def test_entries_are_dealt_out_once_to_find_pairs(spark, tmp_path):
+    spark.range(1000).selectExpr("id", "id % 9 AS same", "id AS u", "id AS v", "id AS w").write.parquet(str(tmp_path / "rows"))
+    pairs = single_differences(spark.read.parquet(str(tmp_path / "rows")), "same", ["u", "v", "w"], "id")
+    compared = pairs._jdf.queryExecution().optimizedPlan().children().head().toString()
+    assert "Generate" not in compared and compared.count("RepartitionByExpression") == 2
