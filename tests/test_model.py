@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tabulark.model import features as FE
 from tabulark.model import selection
 from tabulark.model import training as TR
+from tabulark.operators import partitioning
 from tabulark.plans import modeling
 from tabulark.sources import tables
 
@@ -84,3 +85,11 @@ def test_missing_incomes_are_predicted_once_for_usable_records(spark, sf001):
     found = {r.record_id: r for r in modeling.predict_incomes(model, records).collect()}
     assert set(found) == {1, 2, 5} and found[1].probability == found[2].probability and found[2].stored_label == ">50K."
     assert all(r.predicted_label == ("<=50K" if r.probability > 0.5 else ">50K") for r in found.values())
+
+
+def test_no_task_fits_on_more_rows_as_the_table_grows(spark, sf001, monkeypatch):
+    df, build, parts = tables.census_clean(spark, sf001), TR.build_pipeline, []
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 50, raising=False)
+    monkeypatch.setattr(TR, "build_pipeline", lambda train, *rest: parts.append(train.rdd.getNumPartitions()) or build(train, *rest))
+    TR.train_and_evaluate(df, None, TR.BoostingSettings(max_iter=1, max_depth=1))
+    assert parts == [-(-df.count() // 50)]
