@@ -93,3 +93,12 @@ def test_no_task_fits_on_more_rows_as_the_table_grows(spark, sf001, monkeypatch)
     monkeypatch.setattr(TR, "build_pipeline", lambda train, *rest: parts.append(train.rdd.getNumPartitions()) or build(train, *rest))
     TR.train_and_evaluate(df, None, TR.BoostingSettings(max_iter=1, max_depth=1))
     assert parts == [-(-df.count() // 50)]
+
+
+def test_validation_curve_deals_out_more_rows_to_more_tasks(spark, sf001, monkeypatch):
+    settings, build, parts = TR.BoostingSettings(max_iter=1, max_depth=1), TR.build_pipeline, []
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 50, raising=False)
+    monkeypatch.setattr(TR, "BoostingSettings", lambda: settings)
+    monkeypatch.setattr(TR, "build_pipeline", lambda train, *rest: parts.append(train.rdd.getNumPartitions()) or build(train, *rest))
+    assert modeling.gbt_validation_curve(spark, sf001).count() == 1
+    assert parts == [-(-tables.census_clean(spark, sf001).count() // 50)]
