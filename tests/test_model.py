@@ -6,6 +6,7 @@ import os
 import tempfile
 
 from pyspark.ml import PipelineModel
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tabulark.model import features as FE
@@ -72,6 +73,13 @@ def test_selection_keeps_the_best_candidate_with_its_preprocessing(spark, sf01,
     assert abs(again.roc_auc - rows["also_logistic"].roc_auc) < 1e-9
 
 
+def test_selection_works_in_a_session_that_observed_a_query(spark, sf001, tmp_path):
+    seen = Observation("seen")
+    assert spark.range(5).observe(seen, F.count(F.lit(1)).alias("rows")).count() == seen.get["rows"] == 5
+    only = {"logistic_weighted": selection.income_candidates()["logistic_weighted"].setMaxIter(2)}
+    assert selection.select_model(tables.census_clean(spark, sf001), only, str(tmp_path / "run")).name == "logistic_weighted"
+
+
 def test_missing_incomes_are_predicted_once_for_usable_records(spark, sf001):
     clean = tables.census_clean(spark, sf001)
     train = TR.model_frame(clean)
