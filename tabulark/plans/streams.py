@@ -11,8 +11,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabulark.operators.partitioning import small_tasks
 from tabulark.schema import CENSUS_COLUMNS
 from tabulark.session import table_tag, work_dir
+from tabulark.sources.tables import table_path
 from tabulark.streaming import common, intake
 
 
@@ -25,7 +27,8 @@ def run_folder(spark: SparkSession, location: str, job: str) -> tuple[str, str]:
 def ingest_census_incremental(spark: SparkSession, location: str) -> DataFrame:
     """Distinct complete census combinations with first_record_id, kept once across batches."""
     ck, out = run_folder(spark, location, "ingest_incremental")
-    intake.incremental_clean(spark, common.table_stream(spark, location, "census_records"), ck, out)
+    with small_tasks(spark, table_path(location, "census_records")):
+        intake.incremental_clean(spark, common.table_stream(spark, location, "census_records"), ck, out)
     return intake.cleaned_rows(spark, out).select(*CENSUS_COLUMNS, "first_record_id")
 
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tabulark.operators import partitioning
 from tabulark.operators import quality as QO
 from tabulark.plans import streams
 from tabulark.schema import CENSUS_COLUMNS
@@ -133,3 +134,15 @@ def test_snapshots_keep_the_last_two_of_a_run(spark, tmp_path):
         snapshots.replace(spark.createDataFrame([(batch_id,)], "n long"), batch_id)
     assert common.latest_snapshot(spark, snapshots.path, "n long").first().n == 3
     assert sorted(name for name in os.listdir(snapshots.path) if name.startswith("batch_id")) == ["batch_id=2", "batch_id=3"]
+
+
+def test_incremental_cleaning_takes_more_tasks_for_more_rows(spark, sf001, monkeypatch):
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 200, raising=False)
+    names = ("spark.sql.shuffle.partitions", "spark.sql.files.maxPartitionBytes")
+    before, folders, clean = [spark.conf.get(name) for name in names], [], intake.incremental_clean
+    monkeypatch.setattr(intake, "incremental_clean", lambda *args: folders.append(args[2]) or clean(*args))
+    records = tables.census_records(spark, sf001)
+    assert streams.ingest_census_incremental(spark, sf001).count() == records.na.drop(subset=CENSUS_COLUMNS).select(*CENSUS_COLUMNS).distinct().count()
+    parts = [name for name in os.listdir(os.path.join(folders[0].removeprefix("file:"), "clean", "state", "0")) if name.isdigit()]
+    assert len(parts) == -(-records.count() // 200) > int(before[0])
+    assert [spark.conf.get(name) for name in names] == before
