@@ -110,3 +110,15 @@ def test_validation_curve_deals_out_more_rows_to_more_tasks(spark, sf001, monkey
     monkeypatch.setattr(TR, "build_pipeline", lambda train, *rest: parts.append(train.rdd.getNumPartitions()) or build(train, *rest))
     assert modeling.gbt_validation_curve(spark, sf001).count() == 1
     assert parts == [-(-tables.census_clean(spark, sf001).count() // 50)]
+
+
+def test_rows_of_one_row_group_are_dealt_out(spark, tmp_path):
+    spark.range(20_000).coalesce(1).write.parquet(str(tmp_path / "ids"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+        ids = spark.read.parquet(str(tmp_path / "ids"))
+        parts = partitioning.spread(ids, rows=20_000).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len(parts) == spark.sparkContext.defaultParallelism and max(r["count"] for r in parts) < 6_000
