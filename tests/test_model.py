@@ -122,3 +122,13 @@ def test_rows_of_one_row_group_are_dealt_out(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert len(parts) == spark.sparkContext.defaultParallelism and max(r["count"] for r in parts) < 6_000
+
+
+def test_scoring_deals_out_more_rows_to_more_tasks(spark, sf001, monkeypatch):
+    table = tables.census_clean(spark, sf001)
+    train = TR.model_frame(table)
+    model = TR.build_pipeline(train, TR.BoostingSettings(max_iter=1, max_depth=1)).fit(train)
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 50)
+    monkeypatch.setattr(modeling, "load_or_train", lambda *_: model)
+    scores = modeling.score_census_records(spark, sf001)
+    assert len(scores.inputFiles()) == -(-table.count() // 50) and scores.count() == table.count()
